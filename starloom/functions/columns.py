@@ -29,9 +29,10 @@ def parse_timestamp(text: Column | str) -> Column:
 
     Impossible dates, other layouts and NULL give NULL instead of an error.
     The strict shape check keeps the lenient string-to-timestamp cast from
-    accepting partial forms such as a bare date.
+    accepting partial forms such as a bare date.  A column that is already a
+    zone-free timestamp reads back as itself.
     """
-    c = _col(text)
+    c = _col(text).cast("string")
     return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 

@@ -1,9 +1,9 @@
 """Row identifiers and dense surrogate keys that do not funnel rows into one task.
 
 A plain ``row_number()`` over an unpartitioned window sends every row to a
-single task.  Here rows are spread over ``n`` partitions, numbered within
-each partition, and shifted by the sizes of the partitions before them; the
-only data gathered in one place is one row per partition.
+single task.  Here rows are spread over ``n`` buckets, numbered within each
+bucket, and shifted by the sizes of the buckets before them; the only data
+gathered in one place is one row per bucket.
 """
 
 from __future__ import annotations
@@ -47,11 +47,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _number(tagged: DataFrame, name: str, start: Column | int, columns: list[str]) -> DataFrame:
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    pos = F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK))
-    tagged = tagged.select(*columns, part.alias("_part"), pos.alias("_pos"))
-    sizes = tagged.groupBy("_part").agg((F.max("_pos") + 1).alias("_size"))
-    # One row per partition: the window below sees at most num_partitions rows.
+    """Key = rows in earlier buckets + position in own bucket + start.
+
+    ``tagged`` carries ``_part`` (bucket) and ``_pos`` (0-based position in
+    the bucket); both must be functions of the data alone, so every use of
+    ``tagged`` agrees.
+    """
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per bucket: the window below sees at most num_partitions rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
@@ -67,17 +70,17 @@ def dense_keys(
 ) -> DataFrame:
     """Number the rows ``start`` .. ``start + N - 1`` with no gaps, in open order.
 
-    Rows are hash-partitioned on all their columns and sorted inside each
-    partition, so a rerun gives every row the same number (identical rows
-    are interchangeable).  Distinct rows hash evenly, so no partition is hot.
-    The key becomes the first column.
+    Each row goes to one of ``n`` buckets by a hash of all its columns and
+    is numbered inside its bucket in column order; both depend on the data
+    alone, so a rerun, a retried task or a second use of the plan gives every
+    row the same number (identical rows are interchangeable).  Distinct rows
+    hash evenly, so no bucket is hot.  The key becomes the first column.
     """
     columns = df.columns
     n = _partitions(df.sparkSession, num_partitions)
-    tagged = (
-        df.repartition(n, *columns)
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in columns])
-        .withColumn("_mid", F.monotonically_increasing_id())
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    tagged = df.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(n))).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     )
     return _number(tagged, name, start, columns)
 
@@ -109,4 +112,9 @@ def ordered_dense_keys(
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    tagged = tagged.select(
+        *columns,
+        F.shiftright(F.col("_mid"), _POSITION_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"),
+    )
     return _number(tagged, name, start, columns)

@@ -51,13 +51,16 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Timestamps must read as ``yyyy-MM-dd HH:mm:ss[.fraction]``; numbers and
     booleans that do not parse become NULL rather than failing the job.
-    Columns already of the declared type pass through unchanged.
+    Columns already of the declared type pass through unchanged; a declared
+    column the delivery does not carry (older files lack some) reads as NULL.
     """
     have = dict(df.dtypes)
     cols = []
     for name, kind in types.items():
         c = F.col(name)
-        if have[name] == kind:
+        if name not in have:
+            cols.append(F.lit(None).cast(kind).alias(name))
+        elif have[name] == kind:
             cols.append(c)
         elif kind == "timestamp_ntz":
             cols.append(parse_timestamp(c).alias(name))
