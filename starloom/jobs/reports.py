@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import reports as r
+from starloom.plans.regression import duration_regression as fit_duration_model
 from starloom.sources.tables import Tables
 
 
@@ -102,3 +103,8 @@ def orphan_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def unused_dimension_members(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return r.unused_dimension_members(t.accidents_fact, _dims(t))
+
+
+def duration_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of a duration model trained on the denormalized fact."""
+    return fit_duration_model(denormalize_fact(spark, root))

@@ -21,6 +21,23 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+        """The table as a file stream, in batches of ``files_per_batch`` files.
+
+        The path is given as a one-character glob so that it names the table
+        whether it is stored as one file or as a folder of files (a file
+        stream otherwise insists on a folder).
+        """
+        schema = self[name].schema
+        path = self.path(name)
+        pattern = f"{path[:-1]}[{path[-1]}]"
+        return (
+            self.spark.readStream.schema(schema)
+            .format(self.fmt)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(pattern)
+        )
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
