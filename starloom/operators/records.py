@@ -64,9 +64,15 @@ def _cut_slots(text: Column, prefix: str, separators: Sequence[str]) -> tuple[Co
     starts[0] = F.instr(head, separators[0]) + (first - 1)
     absent = ~text.startswith(prefix)
     forced = F.lit(True)
-    for c in counts:
+    for c in counts[1:]:
         absent = absent | (c == 0)
         forced = forced & (c == 1)
+    if len(separators) > 1:
+        # The head is only known once the second separator's position is forced.
+        absent = absent | ((counts[1] == 1) & (counts[0] == 0))
+    else:
+        absent = absent | (counts[0] == 0)
+    forced = forced & (counts[0] == 1)
     valid = starts[0] > first
     for i, sep in enumerate(separators):
         nxt = starts[i + 1] if i + 1 < len(separators) else n + 1
