@@ -128,7 +128,7 @@ WITH d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ID ORDER BY
       feed ASC NULLS FIRST, Severity ASC NULLS FIRST, Start_Time ASC NULLS FIRST, End_Time ASC NULLS FIRST,
-      Description ASC NULLS FIRST, Street ASC NULLS FIRST, Zipcode ASC NULLS FIRST, Airport_Code ASC NULLS FIRST,
+      Street ASC NULLS FIRST, Zipcode ASC NULLS FIRST, Airport_Code ASC NULLS FIRST,
       Sunrise_Sunset ASC NULLS FIRST, Civil_Twilight ASC NULLS FIRST, Nautical_Twilight ASC NULLS FIRST,
       Astronomical_Twilight ASC NULLS FIRST,
       {", ".join(c.strip() + " ASC NULLS FIRST" for c in FLAG_COLUMNS_SQL.split(","))}) AS rn

@@ -110,3 +110,28 @@ REQUIRED_LOCATION_LOOKUP_SQL = f"""
 SELECT a.ID, CAST(l.Localization_id AS BIGINT) AS Localization_id
 FROM ({ACCIDENT_FEATURES_SQL}) a JOIN location_dim l ON a.Zipcode = l.Zip_code AND a.Street = l.Street
 """
+
+
+def accidents_dropped_by_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Accidents of the feeds the fact load would drop, with the first failing lookup."""
+    t = Tables(spark, root)
+    return facts.accidents_dropped_by_fact_load(t.accident_rows, t.day_dim, t.time_dim, t.poi_dim, t.location_dim)
+
+
+ACCIDENTS_DROPPED_BY_FACT_LOAD_SQL = f"""
+SELECT ID, reason FROM (
+  SELECT a.ID, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM day_dim d WHERE d.Sunrise_Sunset = a.Sunrise_Sunset
+         AND d.Civil_Twilight = a.Civil_Twilight AND d.Nautical_Twilight = a.Nautical_Twilight
+         AND d.Astronomical_Twilight = a.Astronomical_Twilight) THEN 'no_day'
+    WHEN NOT EXISTS (SELECT 1 FROM time_dim t WHERE t.Interval = a.Interval AND t.Day = a.Day
+         AND t.Month = a.Month AND t.Year = a.Year) THEN 'no_time'
+    WHEN NOT EXISTS (SELECT 1 FROM poi_dim p WHERE p.Object_poi_count = a.Object_poi_count
+         AND p.Calming_poi_count = a.Calming_poi_count AND p.Road_poi_count = a.Road_poi_count
+         AND p.Sign_poi_count = a.Sign_poi_count) THEN 'no_poi'
+    WHEN NOT EXISTS (SELECT 1 FROM location_dim l WHERE l.Zip_code = a.Zipcode AND l.Street = a.Street)
+         THEN 'no_location'
+  END AS reason
+  FROM ({ACCIDENT_FEATURES_SQL}) a)
+WHERE reason IS NOT NULL
+"""

@@ -108,3 +108,8 @@ def unused_dimension_members(spark: SparkSession, root: str) -> DataFrame:
 def duration_regression(spark: SparkSession, root: str) -> DataFrame:
     """Held-out error of a duration model trained on the denormalized fact."""
     return fit_duration_model(denormalize_fact(spark, root))
+
+
+def distinct_accidents_by_daylight(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return r.distinct_accidents_by_daylight(t.accidents_fact, t.day_dim)

@@ -21,6 +21,10 @@ POI_COUNTS = tuple(POI_GROUPS)
 
 # Tie-break order among rows of one accident ID: every other column in table order.
 ACCIDENT_ORDER = [c for c in ACCIDENT_TYPES if c != "ID"]
+# The same order without the free-text description.  Rows that differ only in
+# the description give identical features, so leaving it out keeps the choice
+# repeatable while the scan skips the widest column.
+FEATURE_ORDER = [c for c in ACCIDENT_ORDER if c != "Description"]
 
 FEATURE_COLUMNS = [
     "ID", "Start_Time", "Interval", "Year", "Month", "Day", "Hour", *POI_COUNTS,
@@ -38,18 +42,20 @@ def poi_counts() -> list:
     return [flag_count(*flags).alias(name) for name, flags in POI_GROUPS.items()]
 
 
-def dedup_accidents(rows: DataFrame) -> DataFrame:
+def dedup_accidents(rows: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per non-NULL ID: the first when its rows are sorted by all other columns.
 
     The order is ascending with NULL first, text by code point and false
     before true, so the survivor does not depend on row order or partitioning.
     """
-    return first_per_key(rows.where(F.col("ID").isNotNull()), ["ID"], ACCIDENT_ORDER)
+    order = order or ACCIDENT_ORDER
+    kept = rows.select("ID", *order)
+    return first_per_key(kept.where(F.col("ID").isNotNull()), ["ID"], order)
 
 
 def accident_features(rows: DataFrame, keep_end_time: bool = False) -> DataFrame:
     """One row per accident with parsed start, slot, date parts and POI group counts."""
-    acc = dedup_accidents(rows)
+    acc = dedup_accidents(rows, FEATURE_ORDER)
     start = parse_timestamp("Start_Time")
     extra = [duration_minutes(start, parse_timestamp("End_Time")).alias("Accident_duration")] if keep_end_time else []
     feats = acc.select(

@@ -387,3 +387,16 @@ FROM {name} d
 """
     for name, key in DIMENSION_KEYS.items()
 )
+
+
+def distinct_accidents_by_daylight(fact: DataFrame, day: DataFrame) -> DataFrame:
+    """Distinct accidents, not fact rows, by day and night."""
+    joined = _pairs_per_key(fact, "Day_id").join(_dim(day, "Day_id", "Sunrise_Sunset"), "Day_id")
+    return joined.groupBy("Sunrise_Sunset").agg(F.countDistinct("Accidents_id").alias("accidents"))
+
+
+DISTINCT_ACCIDENTS_BY_DAYLIGHT_SQL = """
+SELECT d.Sunrise_Sunset, CAST(count(DISTINCT f.Accidents_id) AS BIGINT) AS accidents
+FROM accidents_fact f JOIN day_dim d ON f.Day_id = d.Day_id
+GROUP BY d.Sunrise_Sunset
+"""
