@@ -5,10 +5,12 @@ by fixed texts, the last slot running to the end of the line - the shape of
 the regular expression ``^P(.+)S1(.+)S2...(.+)$`` with greedy groups.  A
 backtracking regex engine needs time far beyond linear for such a pattern
 (each greedy group backs off character by character and retries everything
-after it).  When every separator occurs exactly once where it can occur, its
-position is forced, so the groups are plain cuts at those positions: a
-handful of native ``instr``/``replace``/``substring`` calls per line, inside
-whole-stage codegen.  Lines where a separator repeats are handed to the
+after it).  With greedy slots each separator sits at its latest position
+that still leaves room for the ones after it, so when the last occurrences
+of the separators are in order with a character between them, they are the
+regex's positions and the groups are plain cuts: one reversed copy of the
+line and a native ``instr``/``substring`` per separator, inside whole-stage
+codegen.  Lines where that fails and a separator repeats are handed to the
 regex, so the result is the regex's for every line.
 """
 
@@ -45,44 +47,66 @@ def _count_upto_two(text: Column, sep: str) -> Column:
     return F.when(at == 0, F.lit(0)).when(again == 0, F.lit(1)).otherwise(F.lit(2))
 
 
-def _cut_slots(text: Column, prefix: str, separators: Sequence[str]) -> tuple[Column, Column, Column, Column]:
-    """``(absent, forced, valid, slots)`` for the cut path.
+def _last_start(reversed_text: Column, length: Column, sep: str) -> Column:
+    """1-based start of the last occurrence of ``sep``, or 0 when absent."""
+    hit = F.instr(reversed_text, sep[::-1])
+    return F.when(hit > 0, length - hit - len(sep) + 2).otherwise(F.lit(0))
+
 
-    ``absent``: the prefix or some separator is missing, so no match exists.
-    ``forced``: every separator occurs exactly once where it can occur, so
-    its position is the regex's.  ``valid``: with those positions every slot
-    is non-empty.  The first separator may also occur inside other slots, so
-    it is counted only between the prefix and the second separator.
+def _with_positions(df: DataFrame, text: Column, prefix: str, separators: Sequence[str]) -> DataFrame:
+    """Add ``_p0`` .. ``_pk``: the last occurrence of each separator (``_p0`` before ``_p1``).
+
+    With greedy slots every separator sits at its latest position that still
+    leaves room for the separators after it, so when these last occurrences
+    leave that room they are the regex's positions.  One reversed copy of the
+    line serves every search; it and the positions are separate columns so
+    each is computed once per line.  The first separator may also occur in
+    later slots, so it is searched only before the second one.
     """
-    n = F.length(text)
     first = len(prefix) + 1
-    counts = [None] + [_count_upto_two(text, sep) for sep in separators[1:]]
-    starts = [None] + [F.instr(text, sep) for sep in separators[1:]]
-    end_of_head = starts[1] if len(separators) > 1 else n + 1
-    head = F.substring(text, F.lit(first), end_of_head - first)
-    counts[0] = _count_upto_two(head, separators[0])
-    starts[0] = F.instr(head, separators[0]) + (first - 1)
-    absent = ~text.startswith(prefix)
-    forced = F.lit(True)
-    for c in counts[1:]:
-        absent = absent | (c == 0)
-        forced = forced & (c == 1)
+    staged = df.select("*", F.length(text).alias("_n"), F.reverse(text).alias("_rev"))
+    staged = staged.select(
+        "*", *[_last_start(F.col("_rev"), F.col("_n"), sep).alias(f"_p{i}") for i, sep in enumerate(separators) if i]
+    )
     if len(separators) > 1:
-        # The head is only known once the second separator's position is forced.
-        absent = absent | ((counts[1] == 1) & (counts[0] == 0))
+        head = F.substring(text, F.lit(first), F.col("_p1") - first)
+        staged = staged.select("*", head.alias("_head"))
+        in_head = _last_start(F.reverse(F.col("_head")), F.length(F.col("_head")), separators[0])
+        p0 = F.when(in_head > 0, in_head + (first - 1)).otherwise(F.lit(0))
     else:
-        absent = absent | (counts[0] == 0)
-    forced = forced & (counts[0] == 1)
-    valid = starts[0] > first
+        staged = staged.select("*", F.lit("").alias("_head"))
+        p0 = _last_start(F.col("_rev"), F.col("_n"), separators[0])
+    return staged.select("*", p0.alias("_p0")).drop("_rev")
+
+
+def _cut_slots(text: Column, prefix: str, separators: Sequence[str]) -> tuple[Column, Column, Column, Column]:
+    """``(absent, fits, forced, slots)`` over the columns of :func:`_with_positions`.
+
+    ``absent``: the prefix or a separator is missing, so nothing can match.
+    ``fits``: the last occurrences leave every slot non-empty, so they are
+    the regex's positions.  ``forced``: every separator occurs once (in its
+    range), so a line that does not fit cannot match either.
+    """
+    n = F.col("_n")
+    first = len(prefix) + 1
+    starts = [F.col(f"_p{i}") for i in range(len(separators))]
+    absent = ~text.startswith(prefix)
+    for p in starts:
+        absent = absent | (p < 1)
+    fits = starts[0] > first
     for i, sep in enumerate(separators):
         nxt = starts[i + 1] if i + 1 < len(separators) else n + 1
-        valid = valid & (starts[i] + len(sep) < nxt)
+        fits = fits & (starts[i] + len(sep) < nxt)
+    head = F.col("_head") if len(separators) > 1 else text
+    forced = _count_upto_two(head, separators[0]) == 1
+    for sep in separators[1:]:
+        forced = forced & (_count_upto_two(text, sep) == 1)
     slots = [F.substring(text, F.lit(first), starts[0] - first)]
     for i, sep in enumerate(separators):
         begin = starts[i] + len(sep)
         nxt = starts[i + 1] if i + 1 < len(separators) else n + 1
         slots.append(F.substring(text, begin, nxt - begin))
-    return absent, forced, valid, F.array(*slots)
+    return F.coalesce(absent, F.lit(True)), F.coalesce(fits, F.lit(False)), forced, F.array(*slots)
 
 
 def _barrier(df: DataFrame) -> DataFrame:
@@ -101,22 +125,24 @@ def split_template(
     """Add ``out``: the slot texts of ``column`` as an array, or NULL when it does not fit.
 
     Equal to the groups of :func:`template_regex` for every line.  A line
-    lacking the prefix or a separator cannot match; a line whose separators
-    each occur once is cut at those forced positions; only lines with a
-    repeated separator or a line break (which ``.`` does not match) are
-    handed to the regex itself.  The cut and the regex are computed in
-    separate projections, which keeps each generated method small enough
-    for the JIT compiler.
+    lacking the prefix or a separator cannot match; a line whose separators'
+    last occurrences leave room for one another is cut there; a line whose
+    separators each occur once but do not leave that room cannot match; only
+    the remaining lines (a separator repeats out of place, or a line break,
+    which ``.`` does not match) are handed to the regex itself.  The cut and
+    the regex are computed in separate projections, which keeps each
+    generated method small enough for the JIT compiler.
     """
     text = F.col(column)
     pattern = template_regex(prefix, separators)
-    absent, forced, valid, cut = _cut_slots(text, prefix, separators)
-    absent = F.coalesce(absent, F.lit(True))
+    absent, fits, forced, cut = _cut_slots(text, prefix, separators)
     broken = text.rlike(_LINE_BREAKS)
-    staged = df.select(
-        "*",
-        F.when(~absent & forced & valid & ~broken, cut).alias("_cut"),
-        (~absent & (~forced | broken)).alias("_hard"),
+    staged = _with_positions(df, text, prefix, separators).select(
+        *[F.col(c) for c in df.columns],
+        F.when(~absent & fits & ~broken, cut).alias("_cut"),
+        # Lines needing the regex: a separator repeats where the cut path cannot decide.
+        F.when(absent, F.lit(False)).when(broken, F.lit(True)).when(fits, F.lit(False))
+        .otherwise(~forced).alias("_hard"),
     )
     by_regex = F.when(
         matches(text, pattern),
