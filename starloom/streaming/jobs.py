@@ -34,7 +34,9 @@ from starloom.sources.warehouse import Warehouse
 
 def stream_home(spark: SparkSession, job: str, root: str) -> str:
     """Durable folder for one job's checkpoint and output, on the cluster's checkpoint storage."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across applications, so a restarted job
+    # finds its checkpoint; a folder set only on this context is the fallback.
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to shared storage; streams keep their state there")
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
