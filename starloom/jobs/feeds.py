@@ -243,3 +243,11 @@ FROM geo_rows WHERE Zipcode IS NOT NULL
 GROUP BY Zipcode
 HAVING count(DISTINCT (City, County, State, Country, Timezone)) > 1 OR count(DISTINCT feed) > 1
 """
+
+
+def location_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return geo_plans.location_spelling_variants(t.accident_rows, t.geo_rows)
+
+
+LOCATION_SPELLING_VARIANTS_SQL = geo_plans.LOCATION_SPELLING_VARIANTS_SQL

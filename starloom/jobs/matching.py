@@ -135,3 +135,20 @@ SELECT ID, reason FROM (
   FROM ({ACCIDENT_FEATURES_SQL}) a)
 WHERE reason IS NOT NULL
 """
+
+
+def weather_gap_by_airport_day(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days with reports but with accidents that found none in their band."""
+    return m.weather_gaps(_features(spark, root), observations(spark, root))
+
+
+WEATHER_GAP_BY_AIRPORT_DAY_SQL = f"""
+WITH a AS (SELECT * FROM ({ACCIDENT_FEATURES_SQL}) WHERE Airport_Code IS NOT NULL AND Start_Time IS NOT NULL),
+m AS (SELECT DISTINCT ID FROM ({BAND_CANDIDATES_SQL})),
+missed AS (SELECT a.Airport_Code, CAST(a.Start_Time AS DATE) AS obs_date, CAST(count(*) AS BIGINT) AS unmatched
+           FROM a WHERE a.ID NOT IN (SELECT ID FROM m) GROUP BY ALL),
+reported AS (SELECT Airport_Code, CAST(observed AS DATE) AS obs_date, CAST(count(*) AS BIGINT) AS observations
+             FROM ({PARSE_WEATHER_LOG_SQL}) WHERE observed IS NOT NULL GROUP BY ALL)
+SELECT missed.Airport_Code, missed.obs_date, missed.unmatched, reported.observations
+FROM missed JOIN reported ON missed.Airport_Code = reported.Airport_Code AND missed.obs_date = reported.obs_date
+"""

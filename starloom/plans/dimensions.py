@@ -16,7 +16,7 @@ from starloom.functions.columns import all_null, day_slot, parse_timestamp
 from starloom.operators.keys import dense_keys
 from starloom.operators.lookup import broadcast_if_small
 from starloom.operators.merge import add_new_members
-from starloom.plans.accidents import POI_COUNTS, poi_counts
+from starloom.plans.accidents import poi_counts
 from starloom.plans.weather import READING_COLUMNS
 from starloom.sources.feeds import LIGHT_COLUMNS, POI_FLAGS
 
@@ -51,21 +51,18 @@ def dim_time(rows: DataFrame) -> DataFrame:
     return _keyed(time_members(rows), "Time_id")
 
 
-def poi_members(rows: DataFrame) -> DataFrame:
-    """One row per distinct 13-flag vector (not all NULL), reduced to four counts afterwards.
+def poi_vectors(rows: DataFrame) -> DataFrame:
+    """Distinct 13-flag vectors, without the all-NULL one."""
+    return rows.select(*POI_FLAGS).distinct().where(~all_null(*POI_FLAGS))
+
+
+def dim_poi(rows: DataFrame) -> DataFrame:
+    """Number the distinct flag vectors, then reduce each to its four group counts.
 
     The counts are taken only after deduplication, so a count tuple appears
     once per distinct flag vector that produces it.
     """
-    vectors = rows.select(*POI_FLAGS).distinct().where(~all_null(*POI_FLAGS))
-    return vectors.select(*poi_counts())
-
-
-def dim_poi(rows: DataFrame) -> DataFrame:
-    # Flag vectors are distinct, but their count tuples are not: number the
-    # vectors, then drop the flags.
-    vectors = rows.select(*POI_FLAGS).distinct().where(~all_null(*POI_FLAGS))
-    keyed = dense_keys(vectors, "Poi_id")
+    keyed = dense_keys(poi_vectors(rows), "Poi_id")
     return keyed.select(F.col("Poi_id").cast("int").alias("Poi_id"), *poi_counts())
 
 
@@ -118,10 +115,3 @@ def upsert_localization(stored: DataFrame, rows: DataFrame, geo: DataFrame) -> D
 def upsert_weather(stored: DataFrame, observations: DataFrame) -> DataFrame:
     """Stored readings with their keys, plus new distinct readings keyed after the largest key."""
     return add_new_members(stored, weather_members(observations), "Weather_id", READING_COLUMNS)
-
-
-__all__ = [
-    "POI_COUNTS", "TIME_COLUMNS", "LOCATION_COLUMNS", "dim_day", "dim_time", "dim_poi", "dim_weather",
-    "dim_localization", "day_members", "time_members", "poi_members", "weather_members",
-    "location_members", "enrich_geography", "upsert_localization", "upsert_weather",
-]

@@ -98,3 +98,21 @@ def coverage_by_airport(features: DataFrame, observations: DataFrame) -> DataFra
         (F.col("matched") / F.col("accidents")).cast("double").alias("share"),
         F.coalesce("observations", F.lit(0)).alias("observations"),
     )
+
+
+def weather_gaps(features: DataFrame, observations: DataFrame) -> DataFrame:
+    """Station-days where some accidents found no observation in their band although the
+    station reported that day - holes in the log rather than silent stations.
+
+    ``unmatched`` counts those accidents; ``observations`` the station's
+    reports that day.
+    """
+    events = _events(features).where(F.col("Airport_Code").isNotNull() & F.col("Start_Time").isNotNull())
+    flagged = has_candidate(events, observations, KEYS, "Start_Time", "observed", BAND_HOURS)
+    missed = flagged.where(~F.col("has_candidate")).groupBy(
+        "Airport_Code", F.to_date("Start_Time").alias("obs_date")
+    ).agg(F.count(F.lit(1)).alias("unmatched"))
+    reported = observations.where(F.col("observed").isNotNull()).groupBy(
+        "Airport_Code", F.to_date("observed").alias("obs_date")
+    ).agg(F.count(F.lit(1)).alias("observations"))
+    return missed.join(reported, ["Airport_Code", "obs_date"])

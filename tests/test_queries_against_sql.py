@@ -59,6 +59,12 @@ CASES = [
     (matching.tied_weather_matches, matching.TIED_WEATHER_MATCHES_SQL),
     (matching.weather_coverage_by_airport, matching.WEATHER_COVERAGE_BY_AIRPORT_SQL),
     (matching.required_location_lookup, matching.REQUIRED_LOCATION_LOOKUP_SQL),
+    (matching.accidents_dropped_by_fact_load, matching.ACCIDENTS_DROPPED_BY_FACT_LOAD_SQL),
+    (matching.weather_gap_by_airport_day, matching.WEATHER_GAP_BY_AIRPORT_DAY_SQL),
+    (feeds.location_spelling_variants, feeds.LOCATION_SPELLING_VARIANTS_SQL),
+    (reports.distinct_accidents_by_daylight, report_sql.DISTINCT_ACCIDENTS_BY_DAYLIGHT_SQL),
+    (feeds.validate_accident_rows, feeds.VALIDATE_ACCIDENT_ROWS_SQL),
+    (weather.quarantine_weather_lines, weather.QUARANTINE_WEATHER_LINES_SQL),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
