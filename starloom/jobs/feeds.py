@@ -123,18 +123,25 @@ SELECT feed, ID, Severity, Start_Time, End_Time, Street, Zipcode, Airport_Code F
 WHERE rn = 1
 """
 
-ACCIDENT_FEATURES_SQL = f"""
+def accident_features_sql(with_duration: bool = False) -> str:
+    """SQL of the accident features; optionally with the accident's duration in minutes."""
+    duration = (
+        ",\n       CAST(round(date_diff('second', date_trunc('second', ts), date_trunc('second', te)) / 60.0)"
+        " AS DOUBLE) AS Accident_duration"
+        if with_duration else ""
+    )
+    order = ", ".join(c.strip() + " ASC NULLS FIRST" for c in FLAG_COLUMNS_SQL.split(","))
+    return f"""
 WITH d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ID ORDER BY
       feed ASC NULLS FIRST, Severity ASC NULLS FIRST, Start_Time ASC NULLS FIRST, End_Time ASC NULLS FIRST,
       Street ASC NULLS FIRST, Zipcode ASC NULLS FIRST, Airport_Code ASC NULLS FIRST,
       Sunrise_Sunset ASC NULLS FIRST, Civil_Twilight ASC NULLS FIRST, Nautical_Twilight ASC NULLS FIRST,
-      Astronomical_Twilight ASC NULLS FIRST,
-      {", ".join(c.strip() + " ASC NULLS FIRST" for c in FLAG_COLUMNS_SQL.split(","))}) AS rn
+      Astronomical_Twilight ASC NULLS FIRST, {order}) AS rn
     FROM accident_rows WHERE ID IS NOT NULL)
   WHERE rn = 1
-), t AS (SELECT *, {_TS.format(c="Start_Time")} AS ts FROM d)
+), t AS (SELECT *, {_TS.format(c="Start_Time")} AS ts, {_TS.format(c="End_Time")} AS te FROM d)
 SELECT ID, ts AS Start_Time, CAST(hour(ts) // 6 AS INTEGER) AS Interval, CAST(year(ts) AS INTEGER) AS Year,
        CAST(month(ts) AS INTEGER) AS Month, CAST(day(ts) AS INTEGER) AS Day, CAST(hour(ts) AS INTEGER) AS Hour,
        CAST(Amenity AS INTEGER) + CAST(Railway AS INTEGER) + CAST(Station AS INTEGER) AS Object_poi_count,
@@ -142,10 +149,13 @@ SELECT ID, ts AS Start_Time, CAST(hour(ts) // 6 AS INTEGER) AS Interval, CAST(ye
        CAST(Crossing AS INTEGER) + CAST(Junction AS INTEGER) + CAST(Roundabout AS INTEGER)
          + CAST(Turning_Loop AS INTEGER) AS Road_poi_count,
        CAST(Give_Way AS INTEGER) + CAST(No_Exit AS INTEGER) + CAST(Stop AS INTEGER) AS Sign_poi_count,
-       Airport_Code, Zipcode, Street, Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight
+       Airport_Code, Zipcode, Street, Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight{duration}
 FROM t
 """
 
+
+ACCIDENT_FEATURES_SQL = accident_features_sql()
+
 VALIDATE_ACCIDENT_ROWS_SQL = f"""
 SELECT feed, ID, CASE
     WHEN ID IS NULL THEN 'null_id'

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.feeds import accident_features_sql
+from starloom.jobs.matching import WEATHER_MATCH_LATEST_SQL
 from starloom.jobs.weather import observations
 from starloom.operators.merge import replace_groups
 from starloom.plans import dimensions as dims
@@ -121,3 +123,30 @@ def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[st
 def load_star_full_refresh(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
     """Run :func:`load_star` and return the loaded fact table."""
     return load_star(spark, root, database)["Accidents"]
+
+
+# Reference SQL (DuckDB) for the fact rows built against the stored dimensions.
+FACT_BATCH_SQL = f"""
+WITH f AS ({accident_features_sql(with_duration=True)}),
+m AS ({WEATHER_MATCH_LATEST_SQL})
+SELECT f.ID AS Accidents_id, CAST(t.Time_id AS BIGINT) AS Time_id, CAST(p.Poi_id AS BIGINT) AS Poi_id,
+       CAST(w.Weather_id AS BIGINT) AS Weather_id, CAST(l.Localization_id AS BIGINT) AS Localization_id,
+       CAST(d.Day_id AS BIGINT) AS Day_id, f.Accident_duration
+FROM f
+JOIN m ON m.ID = f.ID
+LEFT JOIN weather_dim w ON w.Temperature = m.Temperature AND w.Humidity = m.Humidity
+  AND w.Visibility = m.Visibility AND w.Weather_condition = m.Weather_condition
+JOIN day_dim d ON d.Sunrise_Sunset = f.Sunrise_Sunset AND d.Civil_Twilight = f.Civil_Twilight
+  AND d.Nautical_Twilight = f.Nautical_Twilight AND d.Astronomical_Twilight = f.Astronomical_Twilight
+JOIN time_dim t ON t.Interval = f.Interval AND t.Day = f.Day AND t.Month = f.Month AND t.Year = f.Year
+JOIN poi_dim p ON p.Object_poi_count = f.Object_poi_count AND p.Calming_poi_count = f.Calming_poi_count
+  AND p.Road_poi_count = f.Road_poi_count AND p.Sign_poi_count = f.Sign_poi_count
+JOIN location_dim l ON l.Zip_code = f.Zipcode AND l.Street = f.Street
+"""
+
+UPSERT_FACT_BY_ACCIDENT_SQL = f"""
+WITH b AS ({FACT_BATCH_SQL})
+SELECT * FROM accidents_fact s WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.Accidents_id = s.Accidents_id)
+UNION ALL
+SELECT * FROM b
+"""

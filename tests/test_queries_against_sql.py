@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from starloom.jobs import feeds, matching, reports, weather
+from starloom.jobs import feeds, loads, matching, reports, weather
 from starloom.plans import reports as report_sql
 
 from conftest import data_dir
@@ -65,6 +65,8 @@ CASES = [
     (reports.distinct_accidents_by_daylight, report_sql.DISTINCT_ACCIDENTS_BY_DAYLIGHT_SQL),
     (feeds.validate_accident_rows, feeds.VALIDATE_ACCIDENT_ROWS_SQL),
     (weather.quarantine_weather_lines, weather.QUARANTINE_WEATHER_LINES_SQL),
+    (loads.load_fact_accidents, loads.FACT_BATCH_SQL),
+    (loads.upsert_fact_by_accident, loads.UPSERT_FACT_BY_ACCIDENT_SQL),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
