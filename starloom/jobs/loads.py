@@ -7,6 +7,7 @@ so the surrogate keys a caller sees are the keys that were written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.feeds import accident_features_sql
@@ -57,8 +58,20 @@ def fact_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_fact_accidents(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
-    """Write the fact rows built against the stored dimensions into ``Accidents``."""
-    return _store(spark, fact_batch(spark, root), "Accidents", database)
+    """Write the fact rows built against the stored dimensions into ``Accidents``.
+
+    The parsed weather log feeds two branches of the plan (the hourly
+    summary and the fetch of winning observations); it is kept for the
+    duration of the write, so the log is split into fields once, and
+    released afterwards.  A lost cached block is recomputed from its lineage.
+    """
+    t = Tables(spark, root)
+    obs = observations(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact = facts.fact_accidents(t.accident_rows, obs, t.day_dim, t.time_dim, t.poi_dim, t.weather_dim, t.location_dim)
+        return _store(spark, fact, "Accidents", database)
+    finally:
+        obs.unpersist()
 
 
 def resume_star_load_after_failure(spark: SparkSession, root: str, database: str = "star") -> DataFrame:

@@ -135,11 +135,14 @@ def stream_dedup_accidents(spark: SparkSession, root: str) -> DataFrame:
 def stream_weather_match(spark: SparkSession, root: str) -> DataFrame:
     """Latest-in-band weather per accident while accidents and observations both stream in.
 
-    Each batch stores what arrived, then recomputes the match for the
-    accidents it can change: those with a row in the batch and those at a
-    station and date that received an observation.  Per accident the result
-    keeps the rows of the latest batch that recomputed it, so a match
-    superseded by a later observation does not remain.
+    Each batch stores its accident rows and its parsed observations (the log
+    is split into fields once, when it arrives), then recomputes the match
+    only for the accidents it can change: those with a row in the batch and
+    those at a station and date that received an observation.  Stored rows
+    are read back with those keys as filters, so a batch's work follows what
+    it touches.  Per accident the result keeps the rows of the latest batch
+    that recomputed it, so a match superseded by a later observation does not
+    remain.
     """
     home = stream_home(spark, "weather_match", root)
     acc = _source(spark, root, "accident_rows").select(
@@ -150,20 +153,24 @@ def stream_weather_match(spark: SparkSession, root: str) -> DataFrame:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.where(F.col("kind") == "accident").select("acc.*"), f"{home}/accidents", batch_id)
-        _write_batch(batch.where(F.col("kind") == "line").select("line"), f"{home}/lines", batch_id)
-        all_acc = spark.read.parquet(f"{home}/accidents").drop("batch_id")
-        all_lines = spark.read.parquet(f"{home}/lines").drop("batch_id")
-        new_ids = spark.read.parquet(f"{home}/accidents/batch_id={batch_id}").select("ID").distinct()
-        new_obs = parse_weather_log(spark.read.parquet(f"{home}/lines/batch_id={batch_id}"))
+        arrived = batch.where(F.col("kind") == "accident").select("acc.*")
+        _write_batch(arrived.withColumn("_d", F.to_date(parse_timestamp("Start_Time"))), f"{home}/accidents", batch_id)
+        _write_batch(parse_weather_log(batch.where(F.col("kind") == "line").select("line")), f"{home}/obs", batch_id)
+        stored_acc = spark.read.parquet(f"{home}/accidents").drop("batch_id")
+        stored_obs = spark.read.parquet(f"{home}/obs").drop("batch_id")
+        new_acc = spark.read.parquet(f"{home}/accidents/batch_id={batch_id}")
+        new_obs = spark.read.parquet(f"{home}/obs/batch_id={batch_id}")
         touched = new_obs.select("Airport_Code", F.to_date("observed").alias("_d")).distinct()
-        by_place = all_acc.withColumn("_d", F.to_date(parse_timestamp("Start_Time"))).join(
-            touched, ["Airport_Code", "_d"], "left_semi"
-        ).select("ID")
-        ids = new_ids.unionByName(by_place).distinct()
-        feats = accident_features(all_acc.join(ids, "ID", "left_semi"))
-        matches = weather_match_latest(feats, parse_weather_log(all_lines))
-        _write_batch(matches, f"{home}/matches", batch_id)
+        ids = new_acc.select("ID").unionByName(
+            stored_acc.join(touched, ["Airport_Code", "_d"], "left_semi").select("ID")
+        ).distinct()
+        affected = stored_acc.join(ids, "ID", "left_semi").drop("_d")
+        feats = accident_features(affected)
+        places = feats.select("Airport_Code", F.to_date("Start_Time").alias("_d")).distinct()
+        candidates = stored_obs.withColumn("_d", F.to_date("observed")).join(
+            places, ["Airport_Code", "_d"], "left_semi"
+        ).drop("_d")
+        _write_batch(weather_match_latest(feats, candidates), f"{home}/matches", batch_id)
 
     _run(acc.unionByName(obs), home, handle)
     written = spark.read.parquet(f"{home}/matches")
