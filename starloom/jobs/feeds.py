@@ -93,7 +93,7 @@ def geo_zip_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return geo_plans.geo_zip_conflicts(Tables(spark, root).geo_rows)
 
 
-# Reference SQL (DuckDB) for the jobs above whose result is fully determined.
+# Expected results stated in SQL (DuckDB) for the jobs above whose result is fully determined.
 _TS = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?') "
     "THEN try_cast({c} AS TIMESTAMP) END"

@@ -138,7 +138,7 @@ def load_star_full_refresh(spark: SparkSession, root: str, database: str = "star
     return load_star(spark, root, database)["Accidents"]
 
 
-# Reference SQL (DuckDB) for the fact rows built against the stored dimensions.
+# Expected results stated in SQL (DuckDB) for the fact rows built against the stored dimensions.
 FACT_BATCH_SQL = f"""
 WITH f AS ({accident_features_sql(with_duration=True)}),
 m AS ({WEATHER_MATCH_LATEST_SQL})

@@ -48,7 +48,7 @@ def required_location_lookup(spark: SparkSession, root: str) -> DataFrame:
     return facts.required_location_lookup(_features(spark, root), Tables(spark, root).location_dim)
 
 
-# Reference SQL (DuckDB): the brute-force band join, ranked.
+# Expected results stated in SQL (DuckDB): the brute-force band join, ranked.
 _SOD = "(hour({t}) * 3600 + minute({t}) * 60 + second({t}))"
 
 BAND_CANDIDATES_SQL = f"""

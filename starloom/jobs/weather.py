@@ -45,7 +45,7 @@ def optional_weather_lookup(spark: SparkSession, root: str) -> DataFrame:
     return facts.optional_weather_lookup(observations(spark, root), Tables(spark, root).weather_dim)
 
 
-# Reference SQL (DuckDB).  The twelve slots are captured by name, since
+# Expected results stated in SQL (DuckDB).  The twelve slots are captured by name, since
 # DuckDB numbers at most nine groups.
 _PATTERN_SQL = w.WEATHER_SENTENCE.replace("'", "''")
 _FIELDS_SQL = "[" + ", ".join(f"'{f}'" for f in w.WEATHER_FIELDS) + "]"

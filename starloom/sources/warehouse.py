@@ -69,12 +69,20 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def drop(self, table: str) -> None:
-        """Remove a table; no error when it is missing."""
+        """Remove a table from the catalog; no error when it is missing.
+
+        Tables live in folders of their own versions, so dropping one only
+        unregisters it: no folder written by an earlier run is deleted.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def create(self, table: str, columns: Mapping[str, str]) -> None:
-        """Create an empty, typed ORC table."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(columns)}) USING orc")
+        """Create an empty, typed ORC table at a fresh folder (nothing if it exists)."""
+        if self.exists(table):
+            return
+        path = self._version_path(table)
+        self.spark.createDataFrame([], _ddl(columns)).write.orc(path)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(columns)}) USING orc LOCATION '{path}'")
 
     def recreate_star(self) -> None:
         """Drop and create the six star tables, empty."""

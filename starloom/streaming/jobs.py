@@ -8,8 +8,8 @@ streaming checkpoint makes a restarted query resume after the last
 committed batch: no input row is lost or counted twice.
 
 Checkpoints and outputs live under ``<spark.checkpoint.dir>/streams/<job>/``
-followed by a digest of the input folder, so the same job over the same input
-resumes where it stopped.  ``trigger(availableNow=True)`` processes what has
+followed by the library version and a digest of the input folder, so the
+same job over the same input resumes where it stopped.  ``trigger(availableNow=True)`` processes what has
 arrived and stops; a long-running deployment uses a processing-time trigger
 instead.
 """
@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom import __version__
 from starloom.functions.columns import parse_timestamp
 from starloom.operators.merge import replace_groups
 from starloom.plans.accidents import accident_features
@@ -39,8 +40,10 @@ def stream_home(spark: SparkSession, job: str, root: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to shared storage; streams keep their state there")
+    # The state layout belongs to this version of the library; another version
+    # starts from its own checkpoint instead of misreading this one.
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/streams/{job}/{digest}"
+    return f"{base.rstrip('/')}/streams/{job}/{__version__}-{digest}"
 
 
 def _source(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:

@@ -21,6 +21,8 @@ SEPARATORS = (" ", " at ", ", T: ", ", C: ")
 
 
 def _random_line(rng: random.Random) -> str:
+    # Random text made up for the test: half shaped like the template (with
+    # separators repeated inside slots), half arbitrary fragments.
     pieces = ["On ", "on ", " ", " at ", ", T: ", ", C: ", "x", "yy", "", "12", "é", " "]
     if rng.random() < 0.5:
         slots = [rng.choice(["2019-01-01", "a b", "x", "", " at ", ", C: z"]) for _ in range(5)]

@@ -1,4 +1,4 @@
-"""Each job whose result is fully determined, compared with its reference SQL in DuckDB.
+"""Each job whose result is fully determined, compared with the SQL stating its result, run in DuckDB.
 
 Run over the smallest scale and over the ``odd`` folder (NULLs, repeated rows
 and repeated keys).
@@ -74,7 +74,7 @@ FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, duck, folder, job, sql):
+def test_job_equals_stated_sql(spark, duck, folder, job, sql):
     assert_same(job(spark, data_dir(folder)), duck(folder), sql)
 
 
