@@ -163,3 +163,36 @@ SELECT * FROM accidents_fact s WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.Acciden
 UNION ALL
 SELECT * FROM b
 """
+
+FACT_ONE_ROW_PER_ACCIDENT_SQL = f"""
+WITH f AS ({accident_features_sql(with_duration=True)}),
+m AS ({WEATHER_MATCH_LATEST_SQL}),
+w1 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ID ORDER BY Temperature ASC NULLS FIRST, Humidity ASC NULLS FIRST,
+                                 Visibility ASC NULLS FIRST, Weather_condition ASC NULLS FIRST) AS rn
+    FROM m)
+  WHERE rn = 1
+),
+dd AS (SELECT Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight, min(Day_id) AS Day_id
+       FROM day_dim GROUP BY ALL),
+td AS (SELECT Interval, Day, Month, Year, min(Time_id) AS Time_id FROM time_dim GROUP BY ALL),
+pd AS (SELECT Object_poi_count, Calming_poi_count, Road_poi_count, Sign_poi_count, min(Poi_id) AS Poi_id
+       FROM poi_dim GROUP BY ALL),
+wd AS (SELECT Temperature, Humidity, Visibility, Weather_condition, min(Weather_id) AS Weather_id
+       FROM weather_dim GROUP BY ALL),
+ld AS (SELECT Zip_code, Street, min(Localization_id) AS Localization_id FROM location_dim GROUP BY ALL)
+SELECT f.ID AS Accidents_id, CAST(td.Time_id AS BIGINT) AS Time_id, CAST(pd.Poi_id AS BIGINT) AS Poi_id,
+       CAST(wd.Weather_id AS BIGINT) AS Weather_id, CAST(ld.Localization_id AS BIGINT) AS Localization_id,
+       CAST(dd.Day_id AS BIGINT) AS Day_id, f.Accident_duration
+FROM f
+JOIN w1 ON w1.ID = f.ID
+LEFT JOIN wd ON wd.Temperature = w1.Temperature AND wd.Humidity = w1.Humidity
+  AND wd.Visibility = w1.Visibility AND wd.Weather_condition = w1.Weather_condition
+LEFT JOIN dd ON dd.Sunrise_Sunset = f.Sunrise_Sunset AND dd.Civil_Twilight = f.Civil_Twilight
+  AND dd.Nautical_Twilight = f.Nautical_Twilight AND dd.Astronomical_Twilight = f.Astronomical_Twilight
+LEFT JOIN td ON td.Interval = f.Interval AND td.Day = f.Day AND td.Month = f.Month AND td.Year = f.Year
+LEFT JOIN pd ON pd.Object_poi_count = f.Object_poi_count AND pd.Calming_poi_count = f.Calming_poi_count
+  AND pd.Road_poi_count = f.Road_poi_count AND pd.Sign_poi_count = f.Sign_poi_count
+LEFT JOIN ld ON ld.Zip_code = f.Zipcode AND ld.Street = f.Street
+"""

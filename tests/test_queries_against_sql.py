@@ -67,6 +67,7 @@ CASES = [
     (weather.quarantine_weather_lines, weather.QUARANTINE_WEATHER_LINES_SQL),
     (loads.load_fact_accidents, loads.FACT_BATCH_SQL),
     (loads.upsert_fact_by_accident, loads.UPSERT_FACT_BY_ACCIDENT_SQL),
+    (loads.fact_one_row_per_accident, loads.FACT_ONE_ROW_PER_ACCIDENT_SQL),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
