@@ -167,12 +167,16 @@ def top_airports_by_accidents(rows: DataFrame, k: int = 10) -> DataFrame:
 def approx_top_airports(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Stations holding at least ``min_share`` of the rows that name a station.
 
-    One aggregation pass: per-task partial counts, so the busiest station is
-    combined before the shuffle.  The total is a scalar subquery, not a join.
+    One aggregation pass over the rows: per-task partial counts, so the
+    busiest station is combined before the shuffle.  The total is a scalar
+    subquery over those per-station counts (the same shuffle, reused), not a
+    second scan and not a join.
     """
-    coded = rows.where(F.col("Airport_Code").isNotNull())
-    total = coded.agg(F.count(F.lit(1))).scalar()
-    shares = coded.groupBy("Airport_Code").agg((F.count(F.lit(1)) / total).alias("est_share"))
+    counts = rows.where(F.col("Airport_Code").isNotNull()).groupBy("Airport_Code").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    total = counts.agg(F.sum("_n")).scalar()
+    shares = counts.select("Airport_Code", (F.col("_n") / total).alias("est_share"))
     return shares.where(F.col("est_share") >= min_share)
 
 
