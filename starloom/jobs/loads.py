@@ -7,12 +7,11 @@ so the surrogate keys a caller sees are the keys that were written.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.feeds import accident_features_sql
 from starloom.jobs.matching import WEATHER_MATCH_LATEST_SQL
-from starloom.jobs.weather import observations
+from starloom.jobs.weather import observations, observations_once
 from starloom.operators.merge import replace_groups
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -48,7 +47,8 @@ def load_dim_localization(spark: SparkSession, root: str, database: str = "star"
 def _fact_inputs(spark: SparkSession, root: str) -> tuple:
     t = Tables(spark, root)
     return (
-        t.accident_rows, observations(spark, root), t.day_dim, t.time_dim, t.poi_dim, t.weather_dim, t.location_dim
+        t.accident_rows, observations_once(spark, root), t.day_dim, t.time_dim, t.poi_dim, t.weather_dim,
+        t.location_dim,
     )
 
 
@@ -61,17 +61,10 @@ def load_fact_accidents(spark: SparkSession, root: str, database: str = "star")
     """Write the fact rows built against the stored dimensions into ``Accidents``.
 
     The parsed weather log feeds two branches of the plan (the hourly
-    summary and the fetch of winning observations); it is kept for the
-    duration of the write, so the log is split into fields once, and
-    released afterwards.  A lost cached block is recomputed from its lineage.
+    summary and the fetch of winning observations), so it is parsed once and
+    checkpointed (see :func:`starloom.jobs.weather.observations_once`).
     """
-    t = Tables(spark, root)
-    obs = observations(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact = facts.fact_accidents(t.accident_rows, obs, t.day_dim, t.time_dim, t.poi_dim, t.weather_dim, t.location_dim)
-        return _store(spark, fact, "Accidents", database)
-    finally:
-        obs.unpersist()
+    return _store(spark, fact_batch(spark, root), "Accidents", database)
 
 
 def resume_star_load_after_failure(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
@@ -115,7 +108,7 @@ def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[st
     wh = Warehouse(spark, database)
     wh.recreate_star()
     t = Tables(spark, root)
-    obs = observations(spark, root)
+    obs = observations_once(spark, root)
     built = {
         "Day": dims.dim_day(t.accident_rows),
         "Time": dims.dim_time(t.accident_rows),

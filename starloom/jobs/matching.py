@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.feeds import ACCIDENT_FEATURES_SQL
-from starloom.jobs.weather import PARSE_WEATHER_LOG_SQL, observations
+from starloom.jobs.weather import PARSE_WEATHER_LOG_SQL, observations, observations_once
 from starloom.plans import accidents as acc
 from starloom.plans import facts
 from starloom.plans import matching as m
@@ -17,11 +17,11 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_match_latest(spark: SparkSession, root: str) -> DataFrame:
-    return m.weather_match_latest(_features(spark, root), observations(spark, root))
+    return m.weather_match_latest(_features(spark, root), observations_once(spark, root))
 
 
 def weather_match_nearest(spark: SparkSession, root: str) -> DataFrame:
-    return m.weather_match_nearest(_features(spark, root), observations(spark, root))
+    return m.weather_match_nearest(_features(spark, root), observations_once(spark, root))
 
 
 def band_join_airport_day(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def min_time_diff_per_accident(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_not_nearest(spark: SparkSession, root: str) -> DataFrame:
-    return m.latest_not_nearest(_features(spark, root), observations(spark, root))
+    return m.latest_not_nearest(_features(spark, root), observations_once(spark, root))
 
 
 def tied_weather_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def tied_weather_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_coverage_by_airport(spark: SparkSession, root: str) -> DataFrame:
-    return m.coverage_by_airport(_features(spark, root), observations(spark, root))
+    return m.coverage_by_airport(_features(spark, root), observations_once(spark, root))
 
 
 def required_location_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +139,7 @@ WHERE reason IS NOT NULL
 
 def weather_gap_by_airport_day(spark: SparkSession, root: str) -> DataFrame:
     """Station-days with reports but with accidents that found none in their band."""
-    return m.weather_gaps(_features(spark, root), observations(spark, root))
+    return m.weather_gaps(_features(spark, root), observations_once(spark, root))
 
 
 WEATHER_GAP_BY_AIRPORT_DAY_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.keys import require_checkpoint_dir
 from starloom.plans import facts
 from starloom.plans import weather as w
 from starloom.sources.tables import Tables
@@ -15,6 +16,19 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return w.parse_weather_log(Tables(spark, root).weather_lines)
 
 
+def observations_once(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed observations written once to the session's checkpoint folder.
+
+    For jobs that use the observations in two branches of one plan:
+    splitting sentences costs far more than reading back the parsed rows
+    (about a sixth of the log's size), Spark cannot share the parse between
+    branches that keep different columns, and the checkpoint also cuts the
+    lineage, so a lost executor never re-parses the log.
+    """
+    require_checkpoint_dir(spark)
+    return observations(spark, root).checkpoint(eager=True)
+
+
 def extract_weather_fields(spark: SparkSession, root: str) -> DataFrame:
     return w.extract_weather_fields(Tables(spark, root).weather_lines)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom import __version__
 from starloom.functions.columns import parse_timestamp
+from starloom.jobs.weather import observations_once
 from starloom.operators.merge import replace_groups
 from starloom.plans.accidents import accident_features
 from starloom.plans.facts import fact_accidents
@@ -187,15 +188,16 @@ def stream_fact_upsert(spark: SparkSession, root: str, database: str = "star") -
     """Keep the ``Accidents`` table current as accident rows stream in.
 
     The table starts as the stored fact of ``root``.  Each batch's accidents
-    are loaded against the stored dimensions and the weather log, and replace
-    all earlier rows of the same accidents in one atomic table switch.
+    are loaded against the stored dimensions and the weather log (parsed once
+    for the whole stream), and replace all earlier rows of the same accidents
+    in one atomic table switch.
     """
     home = stream_home(spark, "fact_upsert", root)
     wh = Warehouse(spark, database)
     t = Tables(spark, root)
     if not wh.exists("Accidents_streamed"):
         wh.replace(t.accidents_fact, "Accidents_streamed")
-    observations = parse_weather_log(t.weather_lines)
+    observations = observations_once(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = fact_accidents(batch, observations, t.day_dim, t.time_dim, t.poi_dim, t.weather_dim, t.location_dim)
