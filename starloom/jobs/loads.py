@@ -189,3 +189,38 @@ LEFT JOIN pd ON pd.Object_poi_count = f.Object_poi_count AND pd.Calming_poi_coun
   AND pd.Road_poi_count = f.Road_poi_count AND pd.Sign_poi_count = f.Sign_poi_count
 LEFT JOIN ld ON ld.Zip_code = f.Zipcode AND ld.Street = f.Street
 """
+
+
+def fact_rows_per_accident_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Per accident, the factors (ties, repeated members) whose product is its fact rows."""
+    return facts.fact_rows_by_cause(*_fact_inputs(spark, root))
+
+
+FACT_ROWS_PER_ACCIDENT_BY_CAUSE_SQL = f"""
+WITH f AS ({accident_features_sql()}),
+m AS ({WEATHER_MATCH_LATEST_SQL}),
+wk AS (SELECT Temperature, Humidity, Visibility, Weather_condition, count(*) AS n FROM weather_dim GROUP BY ALL),
+wr AS (SELECT m.ID, CAST(sum(coalesce(wk.n, 1)) AS BIGINT) AS weather_rows
+       FROM m LEFT JOIN wk ON m.Temperature = wk.Temperature AND m.Humidity = wk.Humidity
+         AND m.Visibility = wk.Visibility AND m.Weather_condition = wk.Weather_condition
+       GROUP BY m.ID),
+dk AS (SELECT Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight, count(*) AS n
+       FROM day_dim GROUP BY ALL),
+tk AS (SELECT Interval, Day, Month, Year, count(*) AS n FROM time_dim GROUP BY ALL),
+pk AS (SELECT Object_poi_count, Calming_poi_count, Road_poi_count, Sign_poi_count, count(*) AS n
+       FROM poi_dim GROUP BY ALL),
+lk AS (SELECT Zip_code, Street, count(*) AS n FROM location_dim GROUP BY ALL),
+c AS (
+  SELECT f.ID, wr.weather_rows, CAST(coalesce(dk.n, 0) AS BIGINT) AS day_members,
+         CAST(coalesce(tk.n, 0) AS BIGINT) AS time_members, CAST(coalesce(pk.n, 0) AS BIGINT) AS poi_members,
+         CAST(coalesce(lk.n, 0) AS BIGINT) AS location_members
+  FROM f JOIN wr ON wr.ID = f.ID
+  LEFT JOIN dk ON dk.Sunrise_Sunset = f.Sunrise_Sunset AND dk.Civil_Twilight = f.Civil_Twilight
+    AND dk.Nautical_Twilight = f.Nautical_Twilight AND dk.Astronomical_Twilight = f.Astronomical_Twilight
+  LEFT JOIN tk ON tk.Interval = f.Interval AND tk.Day = f.Day AND tk.Month = f.Month AND tk.Year = f.Year
+  LEFT JOIN pk ON pk.Object_poi_count = f.Object_poi_count AND pk.Calming_poi_count = f.Calming_poi_count
+    AND pk.Road_poi_count = f.Road_poi_count AND pk.Sign_poi_count = f.Sign_poi_count
+  LEFT JOIN lk ON lk.Zip_code = f.Zipcode AND lk.Street = f.Street
+)
+SELECT *, weather_rows * day_members * time_members * poi_members * location_members AS fact_rows FROM c
+"""

@@ -68,8 +68,15 @@ CASES = [
     (loads.load_fact_accidents, loads.FACT_BATCH_SQL),
     (loads.upsert_fact_by_accident, loads.UPSERT_FACT_BY_ACCIDENT_SQL),
     (loads.fact_one_row_per_accident, loads.FACT_ONE_ROW_PER_ACCIDENT_SQL),
+    (loads.fact_rows_per_accident_by_cause, loads.FACT_ROWS_PER_ACCIDENT_BY_CAUSE_SQL),
 ]
 
+
+def test_fact_rows_by_cause_add_up_to_the_fact(spark):
+    folder = data_dir("sf0.001")
+    total = loads.fact_rows_per_accident_by_cause(spark, folder).groupBy().sum("fact_rows").first()[0]
+    assert total == loads.fact_batch(spark, folder).count()
+
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 
 
