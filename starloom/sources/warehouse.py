@@ -101,6 +101,15 @@ class Warehouse:
         version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         return f"{self.location}/{table.lower()}_versions/{version}"
 
+    def point(self, table: str, path: str, schema: StructType) -> DataFrame:
+        """Make ``table`` read the ORC files already written at ``path`` (metadata only)."""
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({_schema_ddl(schema)}) USING orc LOCATION '{path}'")
+        return self.read(table)
+
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Atomically replace a table's rows (creating it if needed) and return them.
 
@@ -110,11 +119,4 @@ class Warehouse:
         """
         path = self._version_path(table)
         df.write.mode("errorifexists").orc(path)
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({_schema_ddl(df.schema)}) USING orc LOCATION '{path}'"
-            )
-        return self.read(table)
+        return self.point(table, path, df.schema)

@@ -185,24 +185,32 @@ def stream_weather_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
-    """Keep the ``Accidents`` table current as accident rows stream in.
-
-    The table starts as the stored fact of ``root``.  Each batch's accidents
-    are loaded against the stored dimensions and the weather log (parsed once
-    for the whole stream), and replace all earlier rows of the same accidents
-    in one atomic table switch.
+    """Keep a fact table current as accident rows stream in.
+
+    Each batch's accidents are loaded against the stored dimensions and the
+    weather log (parsed once for the whole stream) and replace all earlier
+    rows of the same accidents.  Batch ``n`` writes the whole merged table as
+    version ``n`` beside the stream's checkpoint, built from version
+    ``n - 1`` (the stored fact of ``root`` for the first batch), so a replayed
+    batch rewrites the same version.  The catalog table ``Accidents_streamed``
+    is then pointed at the newest version in one metadata step.
     """
     home = stream_home(spark, "fact_upsert", root)
-    wh = Warehouse(spark, database)
     t = Tables(spark, root)
-    if not wh.exists("Accidents_streamed"):
-        wh.replace(t.accidents_fact, "Accidents_streamed")
     observations = observations_once(spark, root)
 
+    def version(batch_id: int) -> str:
+        return f"{home}/fact/batch_id={batch_id}"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        base = t.accidents_fact if batch_id == 0 else spark.read.orc(version(batch_id - 1))
         fresh = fact_accidents(batch, observations, t.day_dim, t.time_dim, t.poi_dim, t.weather_dim, t.location_dim)
-        merged = replace_groups(wh.read("Accidents_streamed"), fresh, "Accidents_id")
-        wh.replace(merged, "Accidents_streamed")
+        replace_groups(base, fresh, "Accidents_id").write.mode("overwrite").orc(version(batch_id))
 
     _run(_source(spark, root, "accident_rows"), home, handle)
-    return wh.read("Accidents_streamed")
+    wh = Warehouse(spark, database)
+    try:
+        newest = spark.read.orc(f"{home}/fact").agg(F.max("batch_id")).first()[0]
+    except Exception:  # no batch has run: the stored fact is current
+        return wh.replace(t.accidents_fact, "Accidents_streamed")
+    return wh.point("Accidents_streamed", version(newest), t.accidents_fact.schema)

@@ -145,6 +145,11 @@ def test_streams_reach_the_batch_result(spark):
         "feed", F.window("t", "6 hours").start.alias("window_start")).count()
     assert as_multiset(counts.select("feed", "window_start", "rows").collect()) == as_multiset(expected.collect())
 
+    # Delivered as one file, the streamed upsert ends where the batch upsert does.
+    streamed = as_multiset(streams.stream_fact_upsert(spark, folder, database="t_stream").collect())
+    assert streamed == as_multiset(loads.upsert_fact_by_accident(spark, folder, database="t_batch").collect())
+    assert as_multiset(streams.stream_fact_upsert(spark, folder, database="t_stream").collect()) == streamed
+
     dedup = streams.stream_dedup_accidents(spark, folder)
     ids = [r.ID for r in dedup.collect()]
     assert len(ids) == len(set(ids)) == rows.where(F.col("ID").isNotNull()).select("ID").distinct().count()
