@@ -9,8 +9,11 @@ Scale notes.  The fact table is the only large input.  Reports that count
 rows first reduce it to one row per dimension key with a partially
 aggregated ``groupBy`` - a key holding a third of the fact costs one row per
 task - and only then join the dimension, so the join sees at most one row per
-key.  Distinct counts keep (key, accident) pairs instead.  Dimensions are
-broadcast only after a row count proves them small.
+key.  Distinct counts keep (key, accident) pairs instead.  The join strategy
+is left to Spark: a dimension read from files is broadcast when its estimated
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
+re-decides from measured sizes), and is joined by shuffle otherwise; an
+explicit row count would cost one more job per report.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import broadcast_if_small
 from starloom.plans.accidents import POI_COUNTS
 
 DIMENSION_KEYS = {
@@ -41,7 +43,7 @@ def _pairs_per_key(fact: DataFrame, key: str) -> DataFrame:
 
 
 def _dim(dim: DataFrame, key: str, *attributes: str) -> DataFrame:
-    return broadcast_if_small(dim.select(key, *attributes))
+    return dim.select(key, *attributes)
 
 
 def accidents_by_daylight(fact: DataFrame, day: DataFrame) -> DataFrame:
@@ -316,7 +318,7 @@ def denormalize_fact(
         (weather, "Weather_id", ["Temperature", "Humidity", "Visibility", "Weather_condition"]),
         (location, "Localization_id", ["Zip_code", "Street", "City", "County", "State", "Country", "Timezone"]),
     ):
-        side = broadcast_if_small(dim.select(F.col(key).alias(f"_k_{key}"), *attrs))
+        side = dim.select(F.col(key).alias(f"_k_{key}"), *attrs)
         out = out.join(side, F.col(key) == F.col(f"_k_{key}"), "left").drop(f"_k_{key}")
     return out.select(
         *fact.columns, "Sunrise_Sunset", "Interval", "Day", "Month", "Year", *POI_COUNTS,
