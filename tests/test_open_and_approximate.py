@@ -159,3 +159,17 @@ def test_duration_model_reports_both_sides(spark):
     out = {r.split: r for r in reports.duration_regression(spark, data_dir("sf0.001")).collect()}
     assert set(out) == {"train", "held_out"}
     assert all(r.rows > 0 and r.rmse >= 0 and r.baseline_rmse >= 0 for r in out.values())
+
+
+def test_full_refresh_is_repeatable_and_consistent(spark):
+    folder = data_dir("sf0.001")
+    first = {t: as_multiset(df.collect()) for t, df in loads.load_star(spark, folder, database="t_full").items()}
+    star = loads.load_star(spark, folder, database="t_full")
+    assert {t: as_multiset(df.collect()) for t, df in star.items()} == first
+    for table, key in (("Day", "Day_id"), ("Time", "Time_id"), ("Poi", "Poi_id"), ("Weather", "Weather_id"),
+                       ("Localization", "Localization_id")):
+        keys = sorted(r[0] for r in star[table].select(key).collect())
+        assert keys == list(range(1, len(keys) + 1))
+        fact_keys = star["Accidents"].where(F.col(key).isNotNull()).select(key)
+        assert fact_keys.join(star[table].select(key), key, "left_anti").count() == 0
+    assert star["Accidents"].count() > 0
