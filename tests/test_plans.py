@@ -8,6 +8,10 @@ import io
 import pytest
 
 from starloom.jobs import feeds, loads, matching, reports, weather
+from starloom.plans import dimensions as dims
+from starloom.plans.geography import zip_street_keys
+from starloom.plans.weather import parse_weather_log
+from starloom.sources.tables import Tables
 
 from conftest import data_dir
 
@@ -56,3 +60,24 @@ def test_feature_dedup_skips_the_description(spark):
     plan = plan_text(feeds.accident_features(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "Start_Time" in line]
     assert scans and all("Description" not in line for line in scans)
+
+
+def _single_partition_inputs(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
+def test_large_dimensions_are_numbered_without_a_single_task_window(spark):
+    """Only one row per bucket (the bucket sizes) is ever gathered into one partition."""
+    t = Tables(spark, data_dir("sf0.001"))
+    for df in (
+        dims.dim_localization(t.accident_rows, t.geo_rows),
+        dims.dim_weather(parse_weather_log(t.weather_lines)),
+        zip_street_keys(t.accident_rows),
+    ):
+        inputs = _single_partition_inputs(df)
+        assert inputs, "expected the bucket offsets to be gathered"
+        assert all(line.startswith("+- HashAggregate(keys=[_part") for line in inputs), inputs
