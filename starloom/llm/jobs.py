@@ -2,15 +2,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.llm.edits import fingerprint_edits
+from starloom.llm.mixture import drawn_pieces, mix_sources
 from starloom.llm.near_duplicates import near_duplicate_groups
+from starloom.llm.packing import pack_documents
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fingerprinted_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they respond to overwriting a third of each text."""
+    return fingerprint_edits(_documents(spark, folder))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(_documents(spark, folder), words=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of 4,096, with a checksum of each piece's ids."""
+    pieces = pack_documents(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a 5 : 2 : 1 mixture of the sources takes, repeats counted."""
+    placed, draws = mix_sources(_documents(spark, folder).select("doc_id", "text", "source"))
+    placed = placed.drop("text")
+    taken = drawn_pieces(placed, draws).groupBy("source_number", "first_word").agg(F.sum("words").alias("taken"))
+    taken = taken.withColumn("size_known", F.lit(True))
+    known = placed.withColumn("size_known", F.col("size") > 0)
+    return known.join(taken, ["source_number", "first_word", "size_known"], "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_word"
+    )

@@ -49,6 +49,11 @@ class _Powers:
 _POWERS = [_Powers(b) for b in BASES]
 
 
+def powers(n: int) -> list[list[np.ndarray]]:
+    """For each base, tables of its first ``n`` powers (or more) and of their inverses."""
+    return [p.upto(n) for p in _POWERS]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every other (a bijection)."""
     x = x.astype(np.uint64, copy=True)
@@ -97,8 +102,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """62-bit hashes of the spans ``starts..ends`` of a sequence of small positive values."""
     out = np.zeros(len(starts), dtype=np.uint64)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    for powers in _POWERS:
-        up, down = powers.upto(len(values))
+    for up, down in powers(len(values)):
         terms = values * up[: len(values)]
         if len(values) > _PLAIN_SUM:
             terms %= _P
