@@ -11,6 +11,8 @@ from starloom.llm.edits import fingerprint_edits
 from starloom.llm.mixture import drawn_pieces, mix_sources
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
+from starloom.llm.personal_data import find_personal_data
+from starloom.llm.secrets import find_secrets
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +51,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return known.join(taken, ["source_number", "first_word", "size_known"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_word"
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents."""
+    return find_secrets(_documents(spark, folder))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents, plain and disguised."""
+    return find_personal_data(_documents(spark, folder)).drop("clean_text")
