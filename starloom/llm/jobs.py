@@ -12,6 +12,7 @@ from starloom.llm.mixture import drawn_pieces, mix_sources
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data
+from starloom.llm.quality import score_quality
 from starloom.llm.secrets import find_secrets
 
 
@@ -28,6 +29,12 @@ def fingerprinted_edits(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint_edits(_documents(spark, folder))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that are not held out."""
+    scored = score_quality(_documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(_documents(spark, folder), words=3, percent=90)
