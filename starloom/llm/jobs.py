@@ -14,6 +14,8 @@ from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data
 from starloom.llm.quality import score_quality
 from starloom.llm.secrets import find_secrets
+from starloom.llm.shards import write_training_shards
+from starloom.llm.vector_search import top_inner_products
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +70,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents, plain and disguised."""
     return find_personal_data(_documents(spark, folder)).drop("clean_text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token ids in training order; one row per sequence written."""
+    return write_training_shards(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
