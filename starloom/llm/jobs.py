@@ -69,7 +69,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents, plain and disguised."""
-    return find_personal_data(_documents(spark, folder)).drop("clean_text")
+    return find_personal_data(_documents(spark, folder))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

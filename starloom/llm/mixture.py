@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def laid_out(documents: DataFrame) -> DataFrame:
     totals = totals.select(F.col("source").alias("of"), F.col("layout_group").alias("in"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     rows = rows.withColumn("inside", F.coalesce(inside, F.lit(0)))
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("layout_group") == F.col("in"))
-    return rows.join(totals, same).withColumn("first_word", F.col("before") + F.col("inside")).drop("layout_group", "text_hash", "inside", "before", "of", "in")
+    return rows.join(totals, same).withColumn("first_word", F.col("before") + F.col("inside")).drop("layout_group", "inside", "before", "of", "in")
 
 
 def mix_sources(
@@ -92,12 +94,12 @@ def mix_sources(
     permutation, one per pass over the source; the last slot takes only the words
     that the target still lacks.  A document without words takes no part.
 
-    Returns the documents with ``size``, ``first_word``, ``source_number``,
+    Returns the documents with ``size``, ``text_hash``, ``first_word``, ``source_number``,
     ``source_size`` and ``target``, and the draws: ``source_number``, ``block``,
     ``words`` (from the block's start), ``shard`` and ``use`` (0 for the first
     pass over the source).  One row per source passes through the driver.
     """
-    added = ("size", "first_word", "source_number", "source_size", "target")
+    added = ("size", "text_hash", "first_word", "source_number", "source_size", "target")
     placed = laid_out(documents.select("doc_id", "text", "source", *(c for c in documents.columns if c not in ("doc_id", "text", "source", *added))))
     spark = documents.sparkSession
     found = placed.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last()).collect()
@@ -180,3 +182,46 @@ def _slots_for(rest: int, size: int, blocks: int, block_words: int, seed: int, s
     short = _short_place(blocks, seed, source, number)
     plain = -(-rest // block_words)
     return plain if plain <= short else min(blocks, -(-(rest + blocks * block_words - size) // block_words))
+
+
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words: int = 512, **options: float) -> DataFrame:
+    """Documents as the mixture takes them: the columns of ``documents``, a row for each use of a text.
+
+    A use has the text's words that lie in blocks drawn by that pass over the
+    source, with the white space between them; parts that were not adjacent are
+    joined by a line break.  A whole text stays as it is.  Texts without words
+    are left out.  See ``mix_sources`` for the drawing and its options.
+    """
+    placed, draws = mix_sources(documents.select("doc_id", "text", "source"), weights, block_words=block_words, **options)
+    pieces = drawn_pieces(placed.drop("text"), draws, block_words)
+    keys = ["doc_id", "source", "text_hash"]
+    uses = pieces.groupBy(*keys, "first_word", "use").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
+    uses = uses.select(*(F.col(k).alias(f"of_{k}") for k in keys), "parts")
+    # Equal rows have uses of their own, which one copy of the text serves.
+    texts = documents.withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))).where("copy = 1")
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+    names = documents.columns
+    taken = texts.join(uses, same).select(*names, "parts")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_cut(t, p) for t, p in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist(), strict=True)]
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return taken.mapInArrow(cut, documents.schema)
+
+
+def _cut(text: str, parts: list[dict]) -> str:
+    """The words of ``parts``, which are in order, with what stands between them."""
+    runs: list[list[int]] = []
+    for p in parts:
+        if runs and runs[-1][1] == p["start"]:
+            runs[-1][1] += p["words"]
+        else:
+            runs.append([p["start"], p["start"] + p["words"]])
+    spans = [m.span() for m in re.finditer(WORD, text)]
+    if runs == [[0, len(spans)]]:
+        return text
+    return "\n".join(text[spans[a][0] : spans[b - 1][1]] for a, b in runs)

@@ -113,23 +113,42 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     The result has a row per input row: ``doc_id``; ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone``, counting plainly written ones; ``base_sha256``,
     the digest of their spans; ``spans``, all spans with disguised ones, as
-    ``kind:start:end`` in code points; and ``clean_text``, where each is
-    replaced by its kind.  NULL and empty texts have no spans; a NULL text stays
-    NULL.  Repeated rows are handled one by one.
+    ``kind:start:end`` in code points.  NULL and empty texts have none.  Repeated
+    rows are handled one by one.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
-                plain = find_plain(text or "")
-                spans = plain + find_disguised(text or "", plain)
+                text = text.as_py() or ""
+                plain = find_plain(text)
+                spans = plain + find_disguised(text, plain)
                 counts = [sum(k == kind for k, *_ in plain) for kind in KINDS]
-                out.append((doc_id, *counts, digest(plain, KINDS), joined(spans, KINDS), text and replaced(text, spans)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names) if out else batch.slice(0, 0)
+                out.append((doc_id, *counts, digest(plain, KINDS), joined(spans, KINDS)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
-    names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "clean_text"]
-    types = [pa.int64()] * 5 + [pa.string()] * 3
+    names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
+    types = [pa.int64()] * 5 + [pa.string()] * 2
     schema = ", ".join(f"{n} {'long' if t == pa.int64() else 'string'}" for n, t in zip(names, types, strict=True))
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, schema)
+
+
+def without_personal_data(documents: DataFrame) -> DataFrame:
+    """``documents`` with each piece of personal data in ``text`` replaced by its kind, as in ``<EMAIL>``.
+
+    All rows and other columns stay as they are, and so do NULL and empty texts.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text in batch.column("text").to_pylist():
+                plain = find_plain(text or "")
+                spans = plain + find_disguised(text or "", plain)
+                texts.append(replaced(text, spans) if spans else text)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return documents.mapInArrow(clean, documents.schema)
