@@ -46,7 +46,7 @@ def _with_borrowed_rows(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("place", F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf"))))
     shares = [i / parts for i in range(1, parts)] or [0.5]
-    bounds = rows.where("doc_id is not null").agg(F.percentile_approx("place", shares, 10_000)).first()[0] or []
+    bounds = rows.where("doc_id is not null").agg(F.percentile_approx("place", shares, 10_000)).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows).drop("place")
 

@@ -54,7 +54,7 @@ def shard_counts(slots: np.ndarray, per_shard: int, seed: int) -> np.ndarray:
             take += np.minimum(random.multinomial(short, rest / rest.sum()), rest)
         out.append(take)
         left = left - take
-    return np.array(out, dtype=np.int64).reshape(-1, len(slots))
+    return np.array(out, dtype=np.int64).reshape(len(out), len(slots))
 
 
 def laid_out(documents: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Draw blocks of words so that each source gets its share of the whole.
 
-    ``documents`` has ``doc_id``, ``text`` and ``source``; other columns are kept
-    unless they are called like an added one.  Sources in code point order, NULL
+    ``documents`` has ``doc_id``, ``text`` and ``source``; other columns are
+    ignored.  Sources in code point order, NULL
     last, get ``weights`` in turn.  Each source's words are packed into blocks of
     ``block_words``.  Slots of the output take blocks in the order of a keyed
     permutation, one per pass over the source; the last slot takes only the words
@@ -99,8 +99,7 @@ def mix_sources(
     ``words`` (from the block's start), ``shard`` and ``use`` (0 for the first
     pass over the source).  One row per source passes through the driver.
     """
-    added = ("size", "text_hash", "first_word", "source_number", "source_size", "target")
-    placed = laid_out(documents.select("doc_id", "text", "source", *(c for c in documents.columns if c not in ("doc_id", "text", "source", *added))))
+    placed = laid_out(documents.select("doc_id", "text", "source"))
     spark = documents.sparkSession
     found = placed.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = np.array([r["source_size"] for r in found], dtype=np.int64)
@@ -196,17 +195,19 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
     pieces = drawn_pieces(placed.drop("text"), draws, block_words)
     keys = ["doc_id", "source", "text_hash"]
     uses = pieces.groupBy(*keys, "first_word", "use").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
-    uses = uses.select(*(F.col(k).alias(f"of_{k}") for k in keys), "parts")
+    uses = uses.select(*keys, "parts")
     # Equal rows have uses of their own, which one copy of the text serves.
-    texts = documents.withColumn("text_hash", F.xxhash64("text"))
-    texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))).where("copy = 1")
-    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
     names = documents.columns
-    taken = texts.join(uses, same).select(*names, "parts")
+    texts = documents.withColumn("_mix_hash", F.xxhash64("text"))
+    alike = Window.partitionBy("doc_id", "source", "_mix_hash").orderBy(F.lit(1))
+    texts = texts.withColumn("_mix_copy", F.row_number().over(alike)).where("_mix_copy = 1")
+    uses = uses.toDF(*(f"_mix_{c}" for c in ("doc_id", "source", "text_hash", "parts")))
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in (("doc_id", "_mix_doc_id"), ("source", "_mix_source"), ("_mix_hash", "_mix_text_hash"))]
+    taken = texts.join(uses, same).select(*names, "_mix_parts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_cut(t, p) for t, p in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist(), strict=True)]
+            texts = [_cut(t, p) for t, p in zip(batch.column("text").to_pylist(), batch.column("_mix_parts").to_pylist(), strict=True)]
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 

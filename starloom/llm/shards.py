@@ -58,7 +58,7 @@ def write_training_shards(
             tokens = [min(length, len(ids) - i * length) for i in range(n)]
             full = np.full(n * length, end_id, dtype="<u2")
             full[: min(len(ids), n * length)] = ids[: n * length]
-            rows = [pa.compress(r.tobytes(), codec="zstd", asbytes=True) for r in full.reshape(n, length)]
+            rows = [r.tobytes() for r in full.reshape(n, length)]
             held = [ids[n * length :].astype("<u4").tobytes()]
             size, number = len(held[0]), number + n
             columns = [pa.array([part] * n, pa.int32()), pa.array(range(number - n, number), pa.int64()), pa.array(tokens, pa.int64()), pa.array(rows, pa.binary())]
@@ -83,7 +83,9 @@ def write_training_shards(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = permuted(batch.column("index").to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // shard_sequences), *batch.columns[1:]], ["slot", "shard", "tokens", "ids"])
+            packed = [pa.compress(ids, codec="zstd", asbytes=True) for ids in batch.column("ids").to_pylist()]
+            columns = [pa.array(slot), pa.array(slot // shard_sequences), batch.column("tokens"), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "tokens", "ids"])
 
     indexed = cut_rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
     indexed = indexed.select((F.col("before") + F.col("position")).alias("index"), "tokens", "ids")

@@ -22,5 +22,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     the checkpoint folder keeps them.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
