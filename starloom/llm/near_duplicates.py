@@ -24,17 +24,19 @@ from starloom.llm.words import word_hashes
 #: Shingles that one task compares at a time; larger clusters are split into blocks.
 BLOCK_SHINGLES = 2_000_000
 
-_SIGNED = "doc_id long, n_shingles long, set_key binary, prefixes array<long>"
+_SIGNED = "doc_id long, n_shingles long, set_key binary, set_id long, prefixes array<long>"
 _LINKS = "set_key binary, root binary"
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  Words
     are runs of anything but ASCII white space, with A-Z lower-cased.  Two
     documents link when the Jaccard similarity of their sets of ``words``-word
-    shingles is ``percent`` / 100 or more.  The result has a row for every input
+    shingles is ``percent`` / 100 or more.  Below 85 the prefixes get so short that
+    passages shared by many documents put them in one cluster to compare, which
+    is still exact but no longer fast.  The result has a row for every input
     row: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (the
     smallest ``doc_id`` of its group).
 
@@ -50,14 +52,16 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             ids = batch.column("doc_id")
             for first, hashes, bounds in word_hashes(batch.column("text")):
                 sets = list(shingle_sets(hashes, bounds, words))
+                keys = [set_key(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(first, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([set_key(s) for s in sets], pa.binary()),
+                        pa.array(keys, pa.binary()),
+                        pa.array([int.from_bytes(k[:8], "big", signed=True) for k in keys], pa.int64()),
                         pa.array([prefix_keys(s, percent).view("int64") for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "prefixes"],
+                    ["doc_id", "n_shingles", "set_key", "set_id", "prefixes"],
                 )
 
     signed = saved(documents.mapInArrow(sign, _SIGNED), "signed")
@@ -72,16 +76,20 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
 
 def _candidate_clusters(signed: DataFrame) -> DataFrame:
-    """``(set_key, cluster)`` for all sets that share a prefix with a different set."""
-    prefixes = signed.select("set_key", F.explode("prefixes").alias("prefix"))
-    groups = prefixes.groupBy("prefix").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+    """``(set_id, cluster)`` for all sets that share a prefix with a different set.
+
+    Half of a set's key is enough here: should two halves be equal, a set more is compared.
+    """
+    prefixes = signed.select("set_id", F.explode("prefixes").alias("prefix"))
+    groups = prefixes.groupBy("prefix").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     pairs = prefixes.join(groups.where("low < high").select("prefix", "low"), "prefix")
-    return connected_components(pairs.select("set_key", "low"), "set_key", "low").toDF("set_key", "cluster")
+    return connected_components(pairs.select("set_id", "low"), "set_id", "low").toDF("set_id", "cluster")
 
 
 def _verified(documents: DataFrame, signed: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """``(set_key, root)`` for sets that are truly linked to a set other than themselves."""
-    sets = signed.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(clusters, "set_key")
+    sets = signed.groupBy("set_key", "set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    sets = sets.join(clusters, "set_id").drop("set_id")
     blocks = sets.groupBy("cluster").agg(
         F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"), F.min("set_key").alias("pivot")
     )
