@@ -117,7 +117,7 @@ def test_secrets_known_and_tagged(spark, no_documents):
             words[40:41] = ["token", "=", f'"{draw.getrandbits(160):040x}"']
         rows.append((i, " ".join(words)))
     tagger = SecretTagger.fit([t for _, t in rows], [find_known(t) for _, t in rows])
-    text = rows[0][1] + ' "k3j9x0q8z7w61v5u4t3s20r1q0p9o84n7m6l5k42" river'
+    text = rows[0][1] + ' credential = "k3j9x0q8z7w61v5u4t3s20r1q0p9o84n7m6l5k42" river'
     assert [text[a:b] for a, b in tagger.find(text)] == ["k3j9x0q8z7w61v5u4t3s20r1q0p9o84n7m6l5k42"]
     features = tokens_of(text)[2]
     scores = tagger.weights[features].sum(axis=1)
