@@ -8,6 +8,7 @@ so the surrogate keys a caller sees are the keys that were written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.jobs.feeds import accident_features_sql
 from starloom.jobs.matching import WEATHER_MATCH_LATEST_SQL
@@ -100,13 +101,14 @@ def upsert_fact_by_accident(spark: SparkSession, root: str, database: str = "sta
 
 
 def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[str, DataFrame]:
-    """Full refresh from the raw feeds: recreate the six tables, load the dimensions, then the fact.
+    """Full refresh from the raw feeds: write all six tables anew, then switch to them.
 
-    Each dimension is written once and the fact is built from the stored
-    dimensions, so its keys are exactly the keys in the tables.
+    Each dimension is written once and the fact is built from the written
+    dimensions, so its keys are exactly the keys in the tables.  The catalog
+    tables change only after everything is written; a failure before that
+    leaves the star as it was.
     """
     wh = Warehouse(spark, database)
-    wh.recreate_star()
     t = Tables(spark, root)
     obs = observations_once(spark, root)
     built = {
@@ -116,14 +118,16 @@ def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[st
         "Weather": dims.dim_weather(obs),
         "Localization": dims.dim_localization(t.accident_rows, t.geo_rows),
     }
-    for table, df in built.items():
-        wh.insert(df, table)
-    fact = facts.fact_accidents(
-        t.accident_rows, obs, wh.read("Day"), wh.read("Time"), wh.read("Poi"), wh.read("Weather"),
-        wh.read("Localization"),
-    )
-    wh.insert(fact, "Accidents")
-    return {table: wh.read(table) for table in STAR_TABLES}
+    paths: dict[str, str] = {}
+
+    def write(table: str, df: DataFrame) -> DataFrame:
+        typed = df.select(*[F.col(c).cast(kind).alias(c) for c, kind in STAR_TABLES[table].items()])
+        paths[table] = wh.write_version(typed, table)
+        return spark.read.schema(typed.schema).orc(paths[table])
+
+    new = {table: write(table, df) for table, df in built.items()}
+    new["Accidents"] = write("Accidents", facts.fact_accidents(t.accident_rows, obs, *(new[name] for name in built)))
+    return {table: wh.point(table, paths[table], new[table].schema) for table in STAR_TABLES}
 
 
 def load_star_full_refresh(spark: SparkSession, root: str, database: str = "star") -> DataFrame:

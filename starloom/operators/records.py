@@ -32,7 +32,7 @@ def template_regex(prefix: str, separators: Sequence[str]) -> str:
     def esc(text: str) -> str:
         return "".join("\\" + ch if ch in _REGEX_SPECIAL else ch for ch in text)
 
-    return "^" + esc(prefix) + "(.+)" + "".join(esc(s) + "(.+)" for s in separators) + "$"
+    return "^" + esc(prefix) + "(.+)" + "".join(esc(s) + "(.+)" for s in separators) + r"\z"
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -181,11 +181,15 @@ def approx_top_airports(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_accidents(rows: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; reproducible per seed.
+    """Keep each row of a file-backed table with probability ``fraction``; reproducible per seed.
+
+    The draw hashes the seed with the row's place in its file, so it does not
+    depend on how the files are split into tasks.
 
     Independent Bernoulli draws keep every feed's share in expectation, so the
     sample is stratified by feed without knowing the feeds in advance.
     """
-    return rows.select("feed", "ID", "Start_Time", "Airport_Code").sample(
-        withReplacement=False, fraction=fraction, seed=seed
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return rows.where(F.pmod(draw, F.lit(1_000_000)) < round(fraction * 1_000_000)).select(
+        "feed", "ID", "Start_Time", "Airport_Code"
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_null, day_slot, parse_timestamp
 from starloom.operators.keys import dense_keys
-from starloom.operators.lookup import broadcast_if_small
 from starloom.operators.merge import add_new_members
 from starloom.plans.accidents import poi_counts
 from starloom.plans.weather import READING_COLUMNS
@@ -84,7 +83,6 @@ def enrich_geography(rows: DataFrame, geo: DataFrame) -> DataFrame:
     side = geo.select(
         F.col("feed").alias("_g_feed"), F.col("Zipcode").alias("_g_zip"), *GEO_ATTRIBUTES
     )
-    side = broadcast_if_small(side)
     cond = (F.col("feed") == F.col("_g_feed")) & (F.col("Zipcode") == F.col("_g_zip"))
     return rows.join(side, cond, "left")
 

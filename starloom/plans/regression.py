@@ -15,6 +15,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import require_checkpoint_dir
 from starloom.plans.accidents import POI_COUNTS
 
 NUMERIC = ("Interval", *POI_COUNTS, "Temperature", "Humidity", "Visibility")
@@ -33,7 +34,7 @@ def training_rows(flat: DataFrame) -> DataFrame:
     )
 
 
-def duration_model(max_iter: int = 20, max_depth: int = 3, seed: int = 7) -> Pipeline:
+def duration_model(max_bins: int, max_iter: int = 20, max_depth: int = 3, seed: int = 7) -> Pipeline:
     imputed = [f"{c}_f" for c in NUMERIC]
     indexed = [f"{c}_i" for c in CATEGORICAL]
     return Pipeline(stages=[
@@ -41,15 +42,18 @@ def duration_model(max_iter: int = 20, max_depth: int = 3, seed: int = 7) -> Pip
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + indexed, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                     maxBins=64, seed=seed),
+                     maxBins=max_bins, seed=seed),
     ])
 
 
 def duration_regression(flat: DataFrame) -> DataFrame:
     """Fit on the training side; report RMSE and MAE on both sides against the mean baseline."""
-    rows = training_rows(flat)
+    require_checkpoint_dir(flat.sparkSession)
+    rows = training_rows(flat).checkpoint()  # every fitting step reads them
     train = rows.where(~F.col("held_out"))
-    model = duration_model().fit(train)
+    # A tree's split must hold every category and one for values not seen in training.
+    most = max(train.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first())
+    model = duration_model(max_bins=max(32, most + 2)).fit(train)
     mean = train.agg(F.avg("label")).scalar()
     scored = model.transform(rows)
     err = F.col("prediction") - F.col("label")

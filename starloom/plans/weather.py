@@ -79,15 +79,16 @@ def split_weather_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(observations, rejected)``: parsed rows and the unusable lines with a reason.
 
     ``no_match`` marks lines that are not the sentence; ``bad_time`` marks
-    sentences whose date and time do not read as a timestamp.  Every line
-    lands on exactly one side; the sentence is split once per line.
+    sentences whose date and time do not read as a timestamp.  These also stay
+    among the observations, with a NULL time, so that those are exactly the
+    rows of ``parse_weather_log``.  The sentence is split once per line.
     """
     split = split_template(spread_lines(lines.select("line")), "line", WEATHER_PREFIX, WEATHER_SEPARATORS, "_slots")
     slots = F.col("_slots")
     observed = parse_timestamp(F.concat_ws(" ", slots[0], slots[1]))
     reason = F.when(slots.isNull(), F.lit("no_match")).when(observed.isNull(), F.lit("bad_time"))
     tagged = split.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).select(
+    accepted = tagged.where(slots.isNotNull()).select(
         *[slots[i].alias(name) for i, name in enumerate(WEATHER_FIELDS)]
     )
     rejected = tagged.where(F.col("reason").isNotNull()).select("line", "reason")

@@ -9,7 +9,7 @@ feed whose columns arrive in another order would be silently mixed up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +46,30 @@ ACCIDENT_TYPES: dict[str, str] = {
 GEO_COLUMNS = ("feed", "Zipcode", "City", "County", "State", "Country", "Timezone")
 
 
-def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+# Without these an accident cannot be told from others, placed or matched.
+REQUIRED_ACCIDENT_COLUMNS = ("ID", "Start_Time", "End_Time", "Street", "Zipcode", "Airport_Code")
+
+
+def conform(df: DataFrame, types: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
     """Select ``types`` by name, in that order, converting text leniently.
 
     Timestamps must read as ``yyyy-MM-dd HH:mm:ss[.fraction]``; numbers and
     booleans that do not parse become NULL rather than failing the job.
-    Columns already of the declared type pass through unchanged; a declared
-    column the delivery does not carry (older files lack some) reads as NULL.
+    Columns already of the declared type pass through unchanged.  Headers match
+    in any case.  A declared column the delivery does not carry (older files
+    lack some) reads as NULL, but a missing ``required`` one is an error.
     """
-    have = dict(df.dtypes)
+    have = {name.lower(): kind for name, kind in df.dtypes}
+    missing = [name for name in required if name.lower() not in have]
+    if missing:
+        raise ValueError(f"the delivery lacks the columns {', '.join(missing)}; it has {', '.join(df.columns)}")
     cols = []
     for name, kind in types.items():
         c = F.col(name)
-        if name not in have:
+        if name.lower() not in have:
             cols.append(F.lit(None).cast(kind).alias(name))
-        elif have[name] == kind:
-            cols.append(c)
+        elif have[name.lower()] == kind:
+            cols.append(c.alias(name))
         elif kind == "timestamp_ntz":
             cols.append(parse_timestamp(c).alias(name))
         else:
@@ -70,12 +78,18 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file with a header, every column kept as text under its header name."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """CSV with a header, every column kept as text under its header name.
+
+    Quoted values may hold commas, doubled quotes and line breaks.  Because of
+    the line breaks each file is read by one task, so a large delivery should
+    be a folder of many files.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    return reader.option("escape", '"').option("multiLine", True).csv(path)
 
 
 def read_feed_files(
-    spark: SparkSession, paths: Mapping[str, str], types: Mapping[str, str]
+    spark: SparkSession, paths: Mapping[str, str], types: Mapping[str, str], required: Sequence[str] = ()
 ) -> DataFrame:
     """Read one CSV file per feed, tag its rows with ``feed``, and stack them by name.
 
@@ -85,18 +99,18 @@ def read_feed_files(
     parts = []
     for feed, path in paths.items():
         raw = read_csv_text(spark, path).withColumn("feed", F.lit(feed))
-        parts.append(conform(raw, types))
+        parts.append(conform(raw, types, required))
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_accident_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Accident rows of every feed with declared types; no row is dropped."""
-    return read_feed_files(spark, paths, ACCIDENT_TYPES)
+    return read_feed_files(spark, paths, ACCIDENT_TYPES, REQUIRED_ACCIDENT_COLUMNS)
 
 
 def read_geo_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Geography rows of every feed, all text (zip codes keep leading zeros)."""
-    return read_feed_files(spark, paths, {c: "string" for c in GEO_COLUMNS})
+    return read_feed_files(spark, paths, {c: "string" for c in GEO_COLUMNS}, ("Zipcode",))
 
 
 def read_weather_log(spark: SparkSession, path: str) -> DataFrame:

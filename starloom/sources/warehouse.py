@@ -103,10 +103,11 @@ class Warehouse:
 
     def point(self, table: str, path: str, schema: StructType) -> DataFrame:
         """Make ``table`` read the ORC files already written at ``path`` (metadata only)."""
-        if self.exists(table):
+        if self.exists(table) and [(f.name, f.dataType) for f in self.read(table).schema] == [(f.name, f.dataType) for f in schema]:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        else:
+        else:  # a new table, or one whose columns or types have changed
+            self.drop(table)
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({_schema_ddl(schema)}) USING orc LOCATION '{path}'")
         return self.read(table)
 
@@ -117,6 +118,10 @@ class Warehouse:
         is the table switched to it.  A failed attempt is never visible, and
         running the same replacement again gives the same rows.
         """
+        return self.point(table, self.write_version(df, table), df.schema)
+
+    def write_version(self, df: DataFrame, table: str) -> str:
+        """Write rows for ``table`` to a new folder and return it; the table stays as it is."""
         path = self._version_path(table)
         df.write.mode("errorifexists").orc(path)
-        return self.point(table, path, df.schema)
+        return path

@@ -19,8 +19,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starloom import __version__
 from starloom.functions.columns import parse_timestamp
@@ -56,11 +58,13 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All batch folders written so far, with their ``batch_id``."""
+    """All batch folders written so far, with their ``batch_id``; no rows before the first batch."""
     try:
         return spark.read.parquet(folder)
-    except Exception:  # nothing written yet: an empty table of the right shape
-        return spark.createDataFrame([], schema.add("batch_id", "int"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
 
 
 def _run(stream: DataFrame, home: str, handler: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -211,6 +215,9 @@ def stream_fact_upsert(spark: SparkSession, root: str, database: str = "star") -
     wh = Warehouse(spark, database)
     try:
         newest = spark.read.orc(f"{home}/fact").agg(F.max("batch_id")).first()[0]
-    except Exception:  # no batch has run: the stored fact is current
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has run: the stored fact is current.
         return wh.replace(t.accidents_fact, "Accidents_streamed")
     return wh.point("Accidents_streamed", version(newest), t.accidents_fact.schema)

@@ -33,7 +33,7 @@ def _random_line(rng: random.Random) -> str:
 def test_template_split_equals_backtracking_regex(spark):
     rng = random.Random(5)
     lines = sorted({_random_line(rng) for _ in range(3000)})
-    pattern = re.compile(template_regex(PREFIX, SEPARATORS))
+    pattern = re.compile(template_regex(PREFIX, SEPARATORS).replace(r"\z", r"\Z"))  # Python's name for the end
     want = []
     for line in lines:
         m = pattern.search(line)
