@@ -20,6 +20,10 @@ from starloom.llm.words import mix
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Sizes from one class to the next; sets of one class use the same ranges.
 CLASS_RATIO = 1.25
+#: One prefix may be left out for so many differing shingles.
+SPARE_SHARE = 5
+#: Low bits of a prefix's key that hold the number of its size class.
+CLASS_BITS = 7
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, k: int) -> Iterator[np.ndarray]:
@@ -69,22 +73,25 @@ def size_classes(limit: int) -> tuple[int, ...]:
 
 
 def ranges_of_class(largest: int, percent: int) -> tuple[int, int]:
-    """How many ranges a size class uses, and how many of its smallest prefixes a set leaves out.
+    """How many ranges a size class uses, and how many prefixes each of its sets may leave out.
 
     ``|x| + |y| - 2 |x & y| <= (|x| + |y|) (100 - p) / (100 + p)`` holds for
-    linked sets.  Each side may leave out ``e`` prefixes when there are
-    ``D + 1 + 2 e`` ranges: an identical prefix that both keep remains.
+    linked sets, so they differ in at most ``D`` ranges.  With ``D + 1 + 2 e``
+    ranges they have ``1 + 2 e`` identical prefixes or more, and one that both
+    keep remains when each side leaves out any ``e``.
     """
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    spare = 1 + differing // 25 if differing >= 8 else 0
+    spare = 1 + differing // SPARE_SHARE if differing >= 8 else 0
     return differing + 1 + 2 * spare, spare
 
 
 def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's prefixes; sets with ``100 |x & y| >= percent |x | y|`` share one at least.
+    """Keys of a set's prefixes in each size class that it takes part in; the low bits name the class.
 
-    A set whose size is near the end of its class also gets the keys of the
-    next class, where larger partners are.
+    Sets ``x`` and ``y`` with ``100 |x & y| >= percent |x | y|`` have a class in
+    common, and in it more equal keys than both may leave out together
+    (``spare_prefixes``).  A set whose size is near the end of its class also
+    takes part in the next one, where larger partners are.
     """
     n = len(shingles)
     if n == 0:
@@ -96,18 +103,20 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     np.cumsum(shingles, out=sums[1:])
     out = []
     for level in levels:
-        ranges, spare = ranges_of_class(classes[level], percent)
+        ranges, _ = ranges_of_class(classes[level], percent)
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
         at = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
         content = sums[at[1:]] - sums[at[:-1]]
         tag = np.arange(ranges, dtype=np.uint64) + np.uint64(level << 40)
-        keys = mix(content + mix(tag))
-        if spare:
-            keys = keys[np.argsort(np.diff(at), kind="stable")[spare:]]
-        out.append(keys)
+        out.append(mix(content + mix(tag)) << np.uint64(CLASS_BITS) | np.uint64(level))
     return np.concatenate(out)
 
 
+def spare_prefixes(percent: int) -> list[int]:
+    """For each size class, how many prefixes each of two linked sets may leave out."""
+    return [ranges_of_class(largest, percent)[1] for largest in size_classes(1 << 36)]
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the position of the first set that links lead to.
 

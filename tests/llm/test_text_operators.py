@@ -11,13 +11,13 @@ import pyarrow as pa
 
 from starloom.llm.edits import fingerprint_edits
 from starloom.llm.licences import find_licences
-from starloom.llm.near_duplicates import near_duplicate_groups
+from starloom.llm.near_duplicates import _shared_prefixes, near_duplicate_groups
 from starloom.llm.personal_data import find_disguised, find_personal_data, find_plain, without_personal_data
 from starloom.llm.prefix_hashes import PrefixHashes
 from starloom.llm.quality import score_quality
 from starloom.llm.secret_tagger import SecretTagger, tokens_of
 from starloom.llm.secrets import find_known, find_secrets
-from starloom.llm.shingle_sets import linked_sets, prefix_keys
+from starloom.llm.shingle_sets import CLASS_BITS, linked_sets, prefix_keys, spare_prefixes
 from starloom.llm.words import word_hashes
 
 
@@ -82,15 +82,27 @@ def test_near_duplicates_equal_brute_force(spark, documents, texts, no_documents
     assert near_duplicate_groups(no_documents).count() == 0
 
 
-def test_linked_sets_always_share_a_prefix():
+def test_linked_sets_share_more_prefixes_than_both_may_leave_out():
     draw = np.random.default_rng(2)
     for n in [*range(1, 60), 100, 333, 1000, 4000]:
         x = np.sort(draw.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
-        for removed in {0, n // 20, n // 10}:
-            added = max(0, int((100 * (n - removed) - 90 * n) / 90))
+        for percent, removed in [(90, 0), (90, n // 20), (90, n // 10), (80, n // 10), (80, n // 5)]:
+            added = max(0, int((100 * (n - removed) - percent * n) / percent))
             y = np.sort(np.concatenate([draw.permutation(x)[removed:], draw.integers(0, 1 << 63, added, dtype=np.uint64)]))
-            if len(set(linked_sets([x, y], 90))) == 1 and not np.array_equal(x, y):
-                assert set(prefix_keys(x, 90).tolist()) & set(prefix_keys(y, 90).tolist()), (n, removed)
+            if len(set(linked_sets([x, y], percent))) == 1 and not np.array_equal(x, y):
+                equal = np.intersect1d(prefix_keys(x, percent), prefix_keys(y, percent)) % np.uint64(1 << CLASS_BITS)
+                spare = spare_prefixes(percent)
+                assert any(np.sum(equal == c) > 2 * spare[int(c)] for c in equal), (n, percent, removed)
+
+
+def test_shared_prefixes_are_found_across_batches():
+    rows = sorted([(1, 5), (2, 5), (2, 6), (2, 6), (3, 1), (4, 1), (4, 1), (4, 2), (4, 3), (5, 9), (5, 9), (6, 1), (6, 2)])
+    want = {(p, s) for p, s in rows if len({b for a, b in rows if a == p}) > 1}
+    for size in range(1, len(rows) + 1):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array([s for _, s in x]), pa.array([p for p, _ in x])], ["set_id", "prefix"]) for x in parts]
+        got = [(r["prefix"], r["set_id"]) for b in _shared_prefixes(iter(batches)) for r in b.to_pylist()]
+        assert sorted(got) == sorted(want), size
 
 
 def test_personal_data_plain_and_disguised(documents, texts, no_documents, spark):
