@@ -85,14 +85,18 @@ class SecretTagger:
         hidden[:, :, 5] = _OFFSETS[5]
         hidden[:, :, 6] = _OFFSETS[6]
         x, y = np.concatenate([x, hidden]), np.concatenate([y, y])
+        kinds = [np.ascontiguousarray(x[:, :, i]) for i in range(x.shape[2])]
         target = np.zeros_like(weights)
         np.add.at(target, (x, y[:, :, None]), 1.0)
         steps = np.zeros((3, 3))
         np.add.at(steps, (y[:, :-1], y[:, 1:]), 1.0)
         seen, seen_moves = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
         for _ in range(passes):
-            single, pairs = _marginals(weights[x].sum(axis=2), moves)
-            expected = np.stack([np.bincount(x.ravel(), np.repeat(single[:, :, k].ravel(), x.shape[2]), _FEATURES) for k in range(3)], axis=1)
+            single, pairs = _marginals(sum(np.take(weights, kind, axis=0) for kind in kinds), moves)
+            expected = np.zeros_like(weights)
+            for tag in range(3):
+                share = np.ascontiguousarray(single[:, :, tag]).ravel()
+                expected[:, tag] = sum(np.bincount(kind.ravel(), share, _FEATURES) for kind in kinds)
             for w, g, s in ((weights, target - expected - 0.1 * weights, seen), (moves, steps - pairs - 0.1 * moves, seen_moves)):
                 s += g * g
                 w += 0.3 * g / np.sqrt(s)
