@@ -40,9 +40,8 @@ def find_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     """Licence of each file of ``files`` (``path``, ``text``), stated by itself or inherited.
 
     Every line that speaks of a licence is compared with the ``templates``
-    (identifier, wording) by the cosine of TF-IDF vectors; inverse document
-    frequencies come from all such lines, and a word in no template weighs as
-    one never seen.  A file takes the closest template with a cosine of
+    (identifier, wording) by the cosine of TF-IDF vectors; the document
+    frequency of every word is counted over the distinct lines.  A file takes the closest template with a cosine of
     ``at_least``, ties to the smaller identifier.  A file named like a licence
     file (``LICENSE``, ``COPYING.txt``) also sets the licence of its directory.
     Files that state none inherit from the nearest directory above them.
@@ -90,27 +89,23 @@ def _closest(lines: DataFrame, templates: Sequence[tuple[str, str]], at_least: f
     A wording that many files share is compared once.
     """
     spark = lines.sparkSession
-    wordings = lines.groupBy("line").agg(F.count("*").alias("files"))
-    words = wordings.select("line", "files", F.explode(_terms(F.col("line"))).alias("term"))
-    words = words.groupBy("line", "files", "term").agg(F.count("*").alias("times"))
+    wordings = lines.select("line").distinct()
+    words = wordings.select("line", F.explode(_terms(F.col("line"))).alias("term"))
+    words = words.groupBy("line", "term").agg(F.count("*").alias("times"))
     models = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, wording string")
     model = models.select("template", "licence", F.explode(_terms(F.col("wording"))).alias("term"))
     model = model.groupBy("template", "licence", "term").agg(F.count("*").alias("uses"))
 
+    # Stored, so that a join can split the rows of a term that most wordings have.
+    seen = saved(words.groupBy("term").agg(F.count("*").alias("seen")), "licence-terms")
+    weight = F.lit(math.log(wordings.count() + 1) + 1) - F.log(F.coalesce("seen", F.lit(0)) + 1)
+
     # Templates and their terms are few, so they are broadcast.
-    total = lines.count()
-    unseen = math.log(total + 1) + 1
-    terms = model.select("term").distinct()
-    seen = words.join(F.broadcast(terms), "term").groupBy("term").agg(F.sum("files").alias("seen"))
-    rarity = F.lit(unseen) - F.log(F.coalesce("seen", F.lit(0)) + 1)
-    weights = F.broadcast(terms.join(seen, "term", "left").select("term", rarity.alias("weight")))
-
-    model = model.join(weights, "term").withColumn("part", F.col("uses") * F.col("weight"))
+    model = model.join(seen, "term", "left").withColumn("part", F.col("uses") * weight)
     length = F.sqrt(F.sum(F.col("part") ** 2).over(Window.partitionBy("template")))
     model = F.broadcast(model.select("template", "licence", "term", (F.col("part") / length).alias("part")))
 
-    weighed = words.join(weights, "term", "left")
-    weighed = weighed.withColumn("value", F.col("times") * F.coalesce("weight", F.lit(unseen)))
+    weighed = words.join(seen, "term").withColumn("value", F.col("times") * weight)
     lengths = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     scores = weighed.join(model, "term").groupBy("line", "template", "licence").agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
     scores = scores.join(lengths, "line").withColumn("score", F.round(F.col("dot") / F.col("length"), 6)).where(F.col("score") >= at_least)

@@ -167,3 +167,12 @@ def test_licences_are_stated_or_inherited(spark, no_documents):
         "a/b/d.py": ("CC-BY-NC-4.0", "own", None), "z.py": ("Apache-2.0", "inherited", ""), "x/y.py": ("Apache-2.0", "inherited", ""),
     }
     assert find_licences(no_documents.selectExpr("source path", "text")).count() == 0
+
+
+def test_licence_scores_do_not_fall_as_tables_grow(spark):
+    def score(n: int) -> float:
+        files = [(f"{i}.py", f"This project is licensed under the MIT License, part {i}") for i in range(n)]
+        files.append(("a.py", "This project is licensed under the MIT License"))
+        return find_licences(spark.createDataFrame(files, "path string, text string"), at_least=0.1).where("path = 'a.py'").first().score
+
+    assert score(4000) > score(40) - 0.02
