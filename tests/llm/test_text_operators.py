@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.llm.edits import fingerprint_edits
-from starloom.llm.licences import find_licences
+from starloom.llm.licences import find_licences, full_texts
 from starloom.llm.near_duplicates import _shared_prefixes, near_duplicate_groups
 from starloom.llm.personal_data import find_disguised, find_personal_data, find_plain, without_personal_data
 from starloom.llm.prefix_hashes import PrefixHashes
@@ -176,3 +176,23 @@ def test_licence_scores_do_not_fall_as_tables_grow(spark):
         return find_licences(spark.createDataFrame(files, "path string, text string"), at_least=0.1).where("path = 'a.py'").first().score
 
     assert score(4000) > score(40) - 0.02
+
+
+def test_whole_licence_texts_are_recognised_and_unknown_ones_stop_inheritance(spark):
+    texts = dict(full_texts()[::-1])
+    mit = texts["MIT"].replace("MIT License", "").replace("<year> <copyright holders>", "2020 A. Nobody")
+    files = [(f"all/{k}/LICENSE", v) for k, v in texts.items()]
+    files += [
+        ("LICENSE", mit), ("a.py", "code"), ("b/LICENSE", texts["BSD-3-Clause"]), ("b/c/d.py", "code"),
+        ("e/LICENSE", "You may look at this program on Sundays, and must not copy it."), ("e/f/g.py", "code"), ("e/h.py", "# Licensed under CC BY 4.0\ncode"),
+        ("i.c", "/*\n * " + mit.replace("\n", "\n * ") + "*/\nint main() {}"), ("j/LICENSE", " \n"), ("j/k.py", "code"),
+        ("l.py", "\n".join(f"# {line}" for line in dict(full_texts())["LGPL-2.1"].splitlines()) + "\ncode"), ("m.py", "# comment\n" * 20_000),
+    ]
+    found = {r.path: (r.licence, r.origin, r.directory) for r in find_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {k: found.pop(f"all/{k}/LICENSE")[0] for k in texts} == {k: k for k in texts}
+    assert found == {
+        "LICENSE": ("MIT", "own", None), "a.py": ("MIT", "inherited", ""), "b/LICENSE": ("BSD-3-Clause", "own", None),
+        "b/c/d.py": ("BSD-3-Clause", "inherited", "b"), "e/LICENSE": (None, "unrecognised", "e"), "e/f/g.py": (None, "unrecognised", "e"),
+        "e/h.py": ("CC-BY-4.0", "own", None), "i.c": ("MIT", "own", None), "j/LICENSE": ("MIT", "inherited", ""), "j/k.py": ("MIT", "inherited", ""),
+        "l.py": ("LGPL-2.1", "own", None), "m.py": ("MIT", "inherited", ""),
+    }
