@@ -10,10 +10,10 @@ import pyarrow as pa
 from starloom.llm.words import span_hashes, text_buffer, word_bounds
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-#: Hashed neighbouring words, and values of a word's shape and of the file's.
-WORDS, SHAPES, FILES = 1 << 12, 8 * 4 * 3 * 3, 8
-_OFFSETS = np.cumsum([0, 32, 3, 3, SHAPES, SHAPES, WORDS, WORDS])
-_FEATURES = int(_OFFSETS[-1]) + FILES
+#: Hashed neighbouring words, and values of a word's shape, of the file's and of a word's place in quotes.
+WORDS, SHAPES, FILES, QUOTES = 1 << 12, 8 * 4 * 3 * 3, 8, 4
+_OFFSETS = np.cumsum([0, 32, 3, 3, SHAPES, SHAPES, WORDS, WORDS, FILES])
+_FEATURES = int(_OFFSETS[-1]) + QUOTES
 
 _CLASS = np.zeros((256, 3), dtype=np.int64)  # digit, capital, symbol
 _CLASS[48:58, 0] = 1
@@ -27,7 +27,8 @@ def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     The kinds are the word's length with its share of digits, whether it
     has letters and capitals, its symbols, all of these together for both neighbours, the hashes
-    of the two words before it, and the share of digits in the whole file.
+    of the two words before it, the share of digits in the whole file, and whether
+    the word opens, continues or closes a quotation of several words in its line.
     """
     raw, offsets = text_buffer(pa.array([text]))
     starts, ends = word_bounds(raw, offsets)
@@ -42,9 +43,13 @@ def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shape = (size * 3 + letters) * 3 + symbol
     words = (span_hashes(_VALUE[raw], starts, ends) % np.uint64(WORDS)).astype(np.int64)
     file = min(FILES - 1, int(50 * sums[-1, 0] / max(1, len(raw))))
+    quotes = np.concatenate([[0], np.cumsum(raw == ord('"'))])
+    line = np.concatenate([[0], np.flatnonzero(raw == ord("\n")) + 1])
+    line = quotes[line[np.searchsorted(line, starts, side="right") - 1]]
+    quoted, still_quoted = (quotes[starts] - line) % 2, (quotes[ends] - line) % 2
     before = lambda x, k: np.concatenate([np.zeros(min(k, len(x)), dtype=np.int64), x[: max(0, len(x) - k)]])
     after = np.concatenate([shape[1:], np.zeros(min(1, len(shape)), dtype=np.int64)])
-    kinds = [size, letters, symbol, before(shape, 1), after, before(words, 1), before(words, 2), np.full(len(n), file)]
+    kinds = [size, letters, symbol, before(shape, 1), after, before(words, 1), before(words, 2), np.full(len(n), file), quoted * 2 + still_quoted]
     return starts, ends, np.stack(kinds, axis=1) + _OFFSETS
 
 
@@ -64,10 +69,10 @@ class SecretTagger:
         for text, spans in zip(texts, known, strict=True):
             starts, ends, features = tokens_of(text)
             tag = np.zeros(len(starts), dtype=np.int64)
-            for _, a, b in spans:
-                # The secret itself is at the end of what an assignment's pattern covers.
+            for kind, a, b in sorted(spans, key=lambda s: s[2] - s[1]):  # a key block outdoes what looks like a secret in it
                 last = int(np.searchsorted(starts, len(text[:b].encode()), side="left")) - 1
-                first = max(int(np.searchsorted(ends, len(text[:a].encode()), side="right")), last)
+                # What an assignment's pattern covers starts with a name, and only its last word is secret.
+                first = last if kind == "assign" else int(np.searchsorted(ends, len(text[:a].encode()), side="right"))
                 tag[first] = BEGIN
                 tag[first + 1 : last + 1] = INSIDE
             telling = (tag > 0) | (features[:, 0] % 4 > 0)  # secrets, and other words with digits

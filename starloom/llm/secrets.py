@@ -17,6 +17,8 @@ KINDS = ("assign", "access", "hex", "tagged")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+_PHRASE = re.compile(r"""(?:password|passwd|passphrase|secret|token|api_?key)["']?\x20*[:=]\x20*(["'])([^"'\s]+(?:\x20+[^"'\s]+)+)\1""", re.IGNORECASE)
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?)-----\s.*?-----END \1-----", re.DOTALL)
 
 
 def find_known(text: str) -> list[Span]:
@@ -26,6 +28,11 @@ def find_known(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
+def find_long(text: str) -> list[Span]:
+    """Secrets of several words: quoted values of telling names, and blocks of private keys."""
+    return [("phrase", *m.span(2)) for m in _PHRASE.finditer(text)] + [("block", *m.span()) for m in _KEY_BLOCK.finditer(text)]
+
+
 def fit_tagger(documents: DataFrame, sample: int = 4000, longest: int = 20_000) -> SecretTagger:
     """Train the tagger on texts whose known secrets serve as labels.
 
@@ -34,20 +41,27 @@ def fit_tagger(documents: DataFrame, sample: int = 4000, longest: int = 20_000)
     for the same documents.
     """
     short = documents.where(F.length("text").between(1, longest)).select("text", F.xxhash64("text").alias("place"))
-    telling = F.col("text").rlike(r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{16}")
+    telling = F.col("text").rlike(r"(?i)passw|passphrase|secret|token|api_?key|private key|AKIA|[0-9a-f]{16}")
     parts = [short.where(c).orderBy("place", "text").limit(sample // 2) for c in (telling, ~telling)]
     texts = [r["text"] for part in parts for r in part.collect()]
     # Long numbers match as hexadecimal, but most of them are no secrets.
-    known = [[(k, a, b) for k, a, b in find_known(t) if not t[a:b].isdigit()] for t in texts]
+    known = [[(k, a, b) for k, a, b in find_known(t) if not t[a:b].isdigit()] + find_long(t) for t in texts]
     return SecretTagger.fit(texts, known)
 
 
+def _adds(text: str, start: int, end: int, known: list[Span]) -> bool:
+    """Whether a tagged span is news: away from all known ones, or with more words than those it meets."""
+    if not overlaps(start, end, known):
+        return True
+    return len(text[start:end].split()) > 1 and not any(a <= start and end <= b for _, a, b in known)
+
+
 def find_secrets(documents: DataFrame, tagger: SecretTagger | None = None) -> DataFrame:
     """Secrets of every whole text of ``documents`` (``doc_id``, ``text``).
 
     The result has a row per input row: ``doc_id``; ``n_assign``, ``n_access`` and
     ``n_hex``, counting known forms; ``base_sha256``, the digest of their spans;
-    and ``spans``, all spans with those that only the tagger finds (``tagged``),
+    and ``spans``, all spans with those that only the tagger finds or finds whole (``tagged``),
     as ``kind:start:end`` in code points.  NULL and empty texts have none.  Without a
     ``tagger``, one is trained on the documents; if they hold no known secret, it
     tags nothing.
@@ -61,7 +75,7 @@ def find_secrets(documents: DataFrame, tagger: SecretTagger | None = None) -> Da
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py() or ""
                 known = find_known(text)
-                more = [("tagged", a, b) for a, b in model.find(text) if not overlaps(a, b, known)]
+                more = [("tagged", a, b) for a, b in model.find(text) if _adds(text, a, b, known)]
                 counts = [sum(k == kind for k, *_ in known) for kind in KINDS[:3]]
                 out.append((doc_id, *counts, digest(known, KINDS), joined(known + more, KINDS)))
             if out:

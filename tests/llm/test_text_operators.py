@@ -16,7 +16,7 @@ from starloom.llm.personal_data import find_disguised, find_personal_data, find_
 from starloom.llm.prefix_hashes import PrefixHashes
 from starloom.llm.quality import score_quality
 from starloom.llm.secret_tagger import SecretTagger, tokens_of
-from starloom.llm.secrets import find_known, find_secrets
+from starloom.llm.secrets import find_known, find_long, find_secrets
 from starloom.llm.shingle_sets import CLASS_BITS, linked_sets, prefix_keys, spare_prefixes
 from starloom.llm.words import word_hashes
 
@@ -196,3 +196,25 @@ def test_whole_licence_texts_are_recognised_and_unknown_ones_stop_inheritance(sp
         "e/h.py": ("CC-BY-4.0", "own", None), "i.c": ("MIT", "own", None), "j/LICENSE": ("MIT", "inherited", ""), "j/k.py": ("MIT", "inherited", ""),
         "l.py": ("LGPL-2.1", "own", None), "m.py": ("MIT", "inherited", ""),
     }
+
+
+def test_secrets_of_several_words_are_one_span(spark):
+    # Credentials made up for the test.
+    draw = random.Random(6)
+    plain = ["alpha", "stone", "river", "12.5", "2019-04-02", "Paper,", '"Paper', 'stone"']
+    line = lambda: "".join(draw.choice("ABCDEFGHabcdefgh0123456789+/") for _ in range(64))
+    block = lambda: "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *(line() for _ in range(draw.randint(3, 9))), "-----END RSA PRIVATE KEY-----"])
+    phrase = lambda: " ".join(draw.choice(["correct", "horse", "battery", "staple", "river"]) for _ in range(draw.randint(2, 6)))
+    texts, wanted = [], []
+    for i in range(300):
+        words = [draw.choice(plain) for _ in range(90)]
+        secret = block() if i % 3 == 0 else phrase()
+        words[40:41] = ["\n" + secret + "\n"] if i % 3 == 0 else [f'\npassword = "{secret}"\n'] if i % 3 == 1 else ["river"]
+        texts.append(" ".join(words))
+        wanted.append(secret if i % 3 < 2 else None)
+    tagger = SecretTagger.fit(texts[:240], [find_known(t) + find_long(t) for t in texts[:240]])
+    for text, secret in zip(texts[240:], wanted[240:], strict=True):
+        assert [text[a:b] for a, b in tagger.find(text)] == ([secret] if secret else [])
+    text = 'password = "unmistakable horse battery"'
+    spans = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), tagger).first().spans
+    assert spans == f"assign:0:24,tagged:12:{len(text) - 1}"
