@@ -63,8 +63,8 @@ class SecretTagger:
 
     @classmethod
     def fit(cls, texts: Sequence[str], known: Sequence[Sequence[tuple[str, int, int]]], length: int = 40, passes: int = 80, seed: int = 5) -> SecretTagger:
-        """Maximise the likelihood of the known spans' tags over windows of ``length`` words."""
-        rows, tags = [], []
+        """Maximise the likelihood of the known spans' tags over windows of ``length`` words, the last of each text being shorter."""
+        rows, tags, sizes = [], [], []
         random = np.random.default_rng(seed)
         for text, spans in zip(texts, known, strict=True):
             starts, ends, features = tokens_of(text)
@@ -76,28 +76,31 @@ class SecretTagger:
                 tag[first] = BEGIN
                 tag[first + 1 : last + 1] = INSIDE
             telling = (tag > 0) | (features[:, 0] % 4 > 0)  # secrets, and other words with digits
-            for at in range(0, len(tag) - length + 1, length):
+            for at in range(0, len(tag), length):
                 if telling[at : at + length].any() or random.random() < 0.1:
-                    rows.append(features[at : at + length])
-                    tags.append(tag[at : at + length])
+                    size = min(length, len(tag) - at)
+                    rows.append(np.pad(features[at : at + size], ((0, length - size), (0, 0))))
+                    tags.append(np.pad(tag[at : at + size], (0, length - size)))
+                    sizes.append(size)
         weights, moves = np.zeros((_FEATURES, 3)), np.zeros((3, 3))
         if not any(t.any() for t in tags):
             weights[:32, OUTSIDE] = 1.0
             return cls(weights, moves)
         x, y = np.array(rows), np.array(tags)
+        real = np.arange(length) < np.array(sizes)[:, None]
         # Half of the time the words before are hidden, so that the shape alone must do.
         hidden = x.copy()
         hidden[:, :, 5] = _OFFSETS[5]
         hidden[:, :, 6] = _OFFSETS[6]
-        x, y = np.concatenate([x, hidden]), np.concatenate([y, y])
+        x, y, real = np.concatenate([x, hidden]), np.concatenate([y, y]), np.concatenate([real, real])
         kinds = [np.ascontiguousarray(x[:, :, i]) for i in range(x.shape[2])]
         target = np.zeros_like(weights)
-        np.add.at(target, (x, y[:, :, None]), 1.0)
+        np.add.at(target, (x[real], y[real][:, None]), 1.0)
         steps = np.zeros((3, 3))
-        np.add.at(steps, (y[:, :-1], y[:, 1:]), 1.0)
+        np.add.at(steps, (y[:, :-1][real[:, 1:]], y[:, 1:][real[:, 1:]]), 1.0)
         seen, seen_moves = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
         for _ in range(passes):
-            single, pairs = _marginals(sum(np.take(weights, kind, axis=0) for kind in kinds), moves)
+            single, pairs = _marginals(sum(np.take(weights, kind, axis=0) for kind in kinds), moves, real)
             expected = np.zeros_like(weights)
             for tag in range(3):
                 share = np.ascontiguousarray(single[:, :, tag]).ravel()
@@ -155,8 +158,11 @@ class SecretTagger:
         return found
 
 
-def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tag probabilities of each word, and expected transitions, by forward and backward sums."""
+def _marginals(scores: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tag probabilities of each word, and expected transitions, by forward and backward sums.
+
+    Words that are not ``real`` fill up the ends of windows and count for nothing.
+    """
     n, length, _ = scores.shape
     e, m = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(moves)
     forward, backward = np.empty_like(e), np.empty_like(e)
@@ -169,8 +175,9 @@ def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
     for t in range(length - 2, -1, -1):
         b = e[:, t + 1] * backward[:, t + 1]
         joint = forward[:, t, :, None] * m * b[:, None, :]
-        pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        follows = real[:, t + 1, None]
+        pairs += (joint * (follows / joint.sum(axis=(1, 2))[:, None])[:, :, None]).sum(axis=0)
         b = b @ m.T
-        backward[:, t] = b / b.sum(axis=1, keepdims=True)
+        backward[:, t] = np.where(follows, b / b.sum(axis=1, keepdims=True), 1.0)
     single = forward * backward
-    return single / single.sum(axis=2, keepdims=True), pairs
+    return single * (real / single.sum(axis=2))[:, :, None], pairs

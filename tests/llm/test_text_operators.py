@@ -15,7 +15,7 @@ from starloom.llm.near_duplicates import _shared_prefixes, near_duplicate_groups
 from starloom.llm.personal_data import find_disguised, find_personal_data, find_plain, without_personal_data
 from starloom.llm.prefix_hashes import PrefixHashes
 from starloom.llm.quality import score_quality
-from starloom.llm.secret_tagger import SecretTagger, tokens_of
+from starloom.llm.secret_tagger import SecretTagger, _marginals, tokens_of
 from starloom.llm.secrets import find_known, find_long, find_secrets
 from starloom.llm.shingle_sets import CLASS_BITS, linked_sets, prefix_keys, spare_prefixes
 from starloom.llm.words import word_hashes
@@ -218,3 +218,20 @@ def test_secrets_of_several_words_are_one_span(spark):
     text = 'password = "unmistakable horse battery"'
     spans = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), tagger).first().spans
     assert spans == f"assign:0:24,tagged:12:{len(text) - 1}"
+
+
+def test_secrets_are_learned_from_short_texts():
+    # Credentials made up for the test.
+    draw = random.Random(8)
+    texts = [f'river stone token = "{draw.getrandbits(160):040x}"' if i % 2 else "river 12.5 stone Paper, alpha" for i in range(200)]
+    tagger = SecretTagger.fit(texts, [find_known(t) for t in texts])
+    text = 'stone credential = "k3j9x0q8z7w61v5u4t3s20r1q0p9o84n7m6l5k42"'
+    assert [text[a:b] for a, b in tagger.find(text)] == ["k3j9x0q8z7w61v5u4t3s20r1q0p9o84n7m6l5k42"]
+
+
+def test_filled_up_windows_count_like_shorter_ones():
+    draw = np.random.default_rng(1)
+    scores, moves = draw.normal(size=(1, 9, 3)), draw.normal(size=(3, 3))
+    single, pairs = _marginals(scores, moves, np.arange(9)[None] < 5)
+    short, short_pairs = _marginals(scores[:, :5], moves, np.ones((1, 5), dtype=bool))
+    assert np.allclose(single[:, :5], short) and not single[:, 5:].any() and np.allclose(pairs, short_pairs)
