@@ -77,19 +77,19 @@ def conform(df: DataFrame, types: Mapping[str, str], required: Sequence[str] = (
     return df.select(*cols)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV with a header, every column kept as text under its header name.
 
     Quoted values may hold commas, doubled quotes and line breaks.  Because of
-    the line breaks each file is read by one task, so a large delivery should
-    be a folder of many files.
+    the line breaks each file is read by one task.  Without ``line_breaks``, many
+    tasks share a large file, but a value with a line break would tear its row.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
-    return reader.option("escape", '"').option("multiLine", True).csv(path)
+    return reader.option("escape", '"').option("multiLine", line_breaks).csv(path)
 
 
 def read_feed_files(
-    spark: SparkSession, paths: Mapping[str, str], types: Mapping[str, str], required: Sequence[str] = ()
+    spark: SparkSession, paths: Mapping[str, str], types: Mapping[str, str], required: Sequence[str] = (), line_breaks: bool = True
 ) -> DataFrame:
     """Read one CSV file per feed, tag its rows with ``feed``, and stack them by name.
 
@@ -98,19 +98,19 @@ def read_feed_files(
     """
     parts = []
     for feed, path in paths.items():
-        raw = read_csv_text(spark, path).withColumn("feed", F.lit(feed))
+        raw = read_csv_text(spark, path, line_breaks).withColumn("feed", F.lit(feed))
         parts.append(conform(raw, types, required))
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_accident_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_accident_feeds(spark: SparkSession, paths: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
     """Accident rows of every feed with declared types; no row is dropped."""
-    return read_feed_files(spark, paths, ACCIDENT_TYPES, REQUIRED_ACCIDENT_COLUMNS)
+    return read_feed_files(spark, paths, ACCIDENT_TYPES, REQUIRED_ACCIDENT_COLUMNS, line_breaks)
 
 
-def read_geo_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_geo_feeds(spark: SparkSession, paths: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
     """Geography rows of every feed, all text (zip codes keep leading zeros)."""
-    return read_feed_files(spark, paths, {c: "string" for c in GEO_COLUMNS}, ("Zipcode",))
+    return read_feed_files(spark, paths, {c: "string" for c in GEO_COLUMNS}, ("Zipcode",), line_breaks)
 
 
 def read_weather_log(spark: SparkSession, path: str) -> DataFrame:

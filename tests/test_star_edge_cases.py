@@ -18,7 +18,7 @@ from starloom.plans import dimensions as dims
 from starloom.plans import reports
 from starloom.plans.facts import fact_accidents
 from starloom.plans.weather import parse_weather_log, split_weather_lines
-from starloom.sources.feeds import FEEDS, LIGHT_COLUMNS, POI_FLAGS, read_accident_feeds, read_geo_feeds, read_weather_log
+from starloom.sources.feeds import FEEDS, LIGHT_COLUMNS, POI_FLAGS, read_accident_feeds, read_csv_text, read_geo_feeds, read_weather_log
 
 # ID, feed, start, end, zip, street, airport, true flags ("Stop=NULL" leaves Stop empty), light.
 ACCIDENTS = [
@@ -181,3 +181,16 @@ def test_reports(star):
     assert poi == [(2, 2), (1, 4), (0, 1)]
     month = {r[0]: r[1] for r in reports.accidents_by_month(fact, star["time"]).collect()}
     assert month == {3: 6, 7: 1}
+
+
+def test_a_large_csv_file_without_line_breaks_is_shared_by_tasks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("a,b\n" + "".join(f'{i},"x, {i}"\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole, shared = (read_csv_text(spark, str(path), line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert sorted(whole.collect()) == sorted(shared.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
