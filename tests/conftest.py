@@ -11,6 +11,7 @@ import tempfile
 
 import duckdb
 import pytest
+from helpers import data_dir
 from pyspark.sql import SparkSession
 
 TABLES = (
@@ -19,10 +20,6 @@ TABLES = (
 )
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

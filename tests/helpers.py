@@ -1,11 +1,16 @@
-"""Comparison helpers: results as multisets of rows, floats rounded."""
+"""Where the test tables lie, and comparison of results as multisets of rows, floats rounded."""
 
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)

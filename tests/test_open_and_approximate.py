@@ -14,7 +14,7 @@ from starloom.jobs import feeds, loads, reports, weather
 from starloom.plans.dimensions import LOCATION_COLUMNS
 from starloom.streaming import jobs as streams
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import as_multiset
 
 SF = "sf0.01"

@@ -13,7 +13,7 @@ from starloom.plans.geography import zip_street_keys
 from starloom.plans.weather import parse_weather_log
 from starloom.sources.tables import Tables
 
-from conftest import data_dir
+from helpers import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 

@@ -13,7 +13,7 @@ import pytest
 from starloom.jobs import feeds, loads, matching, reports, weather
 from starloom.plans import reports as report_sql
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same
 
 CASES = [
