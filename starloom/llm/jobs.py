@@ -13,6 +13,7 @@ from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data
 from starloom.llm.quality import score_quality
+from starloom.llm.repeated_passages import without_repeats
 from starloom.llm.secrets import find_secrets
 from starloom.llm.shards import write_training_shards
 from starloom.llm.vector_search import top_inner_products
@@ -81,3 +82,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token ids in training order; one row per sequence written."""
     return write_training_shards(_documents(spark, folder), _tokenizer("word_bpe_49k.json"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier in the corpus."""
+    return without_repeats(_documents(spark, folder))
