@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.edits import fingerprint_edits
+from starloom.llm.lexical_search import rank_documents
 from starloom.llm.mixture import drawn_pieces, mix_sources
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
@@ -87,3 +88,8 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that stand earlier in the corpus."""
     return without_repeats(_documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
