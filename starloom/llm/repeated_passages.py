@@ -50,7 +50,10 @@ def without_repeats(docs: DataFrame, length: int = 100, crowd: int = 100_000) ->
     Anchors with more than ``crowd`` different passages have each window dealt out by its own content.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"))
+    # Where every document has an id of its own, no hash needs to travel with each passage.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    key = F.lit(0) if unique else F.hash(text)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), text.alias("text"))
     earliest = Window.partitionBy("anchor", "digest").orderBy("doc_id", "text_key", "start")
     passages = texts.mapInArrow(partial(_passages, length=length), f"{PLACE}, anchor long, digest long")
     passages = passages.withColumns({"rank": F.rank().over(earliest), "row": F.row_number().over(earliest)})
