@@ -11,10 +11,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from starloom.jobs import feeds, loads, matching, reports, weather
+from starloom.jobs import analysis, feeds, loads, matching, reports, weather
 from starloom.streaming import jobs as streams
 
-MODULES = (reports, feeds, weather, matching, loads, streams)
+MODULES = (reports, analysis, feeds, weather, matching, loads, streams)
 
 
 def find_job(name: str):

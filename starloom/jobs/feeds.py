@@ -94,7 +94,7 @@ def geo_zip_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Expected results stated in SQL (DuckDB) for the jobs above whose result is fully determined.
-_TS = (
+TIMESTAMP_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?') "
     "THEN try_cast({c} AS TIMESTAMP) END"
 )
@@ -105,8 +105,8 @@ FLAG_COLUMNS_SQL = (
 )
 
 READ_ACCIDENT_FEEDS_SQL = f"""
-SELECT feed, ID, CAST(Severity AS INTEGER) AS Severity, {_TS.format(c="Start_Time")} AS Start_Time,
-       {_TS.format(c="End_Time")} AS End_Time, Description, Street, Zipcode, Airport_Code,
+SELECT feed, ID, CAST(Severity AS INTEGER) AS Severity, {TIMESTAMP_SQL.format(c="Start_Time")} AS Start_Time,
+       {TIMESTAMP_SQL.format(c="End_Time")} AS End_Time, Description, Street, Zipcode, Airport_Code,
        Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight, {FLAG_COLUMNS_SQL}
 FROM accident_rows
 """
@@ -141,7 +141,7 @@ WITH d AS (
       Astronomical_Twilight ASC NULLS FIRST, {order}) AS rn
     FROM accident_rows WHERE ID IS NOT NULL)
   WHERE rn = 1
-), t AS (SELECT *, {_TS.format(c="Start_Time")} AS ts, {_TS.format(c="End_Time")} AS te FROM d)
+), t AS (SELECT *, {TIMESTAMP_SQL.format(c="Start_Time")} AS ts, {TIMESTAMP_SQL.format(c="End_Time")} AS te FROM d)
 SELECT ID, ts AS Start_Time, CAST(hour(ts) // 6 AS INTEGER) AS Interval, CAST(year(ts) AS INTEGER) AS Year,
        CAST(month(ts) AS INTEGER) AS Month, CAST(day(ts) AS INTEGER) AS Day, CAST(hour(ts) AS INTEGER) AS Hour,
        CAST(Amenity AS INTEGER) + CAST(Railway AS INTEGER) + CAST(Station AS INTEGER) AS Object_poi_count,
@@ -159,7 +159,7 @@ ACCIDENT_FEATURES_SQL = accident_features_sql()
 VALIDATE_ACCIDENT_ROWS_SQL = f"""
 SELECT feed, ID, CASE
     WHEN ID IS NULL THEN 'null_id'
-    WHEN ({_TS.format(c="Start_Time")}) IS NULL THEN 'bad_start'
+    WHEN ({TIMESTAMP_SQL.format(c="Start_Time")}) IS NULL THEN 'bad_start'
     WHEN Sunrise_Sunset IS NULL OR Civil_Twilight IS NULL OR Nautical_Twilight IS NULL
          OR Astronomical_Twilight IS NULL THEN 'no_light'
     WHEN {" OR ".join(c.strip() + " IS NULL" for c in FLAG_COLUMNS_SQL.split(","))} THEN 'null_flag'
@@ -178,7 +178,7 @@ FROM (SELECT DISTINCT Zipcode, Street FROM accident_rows)
 RAW_INTAKE_BY_MONTH_SQL = f"""
 SELECT feed, CAST(year(ts) AS INTEGER) AS Year, CAST(month(ts) AS INTEGER) AS Month,
        CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT ID) AS BIGINT) AS distinct_ids
-FROM (SELECT feed, ID, {_TS.format(c="Start_Time")} AS ts FROM accident_rows)
+FROM (SELECT feed, ID, {TIMESTAMP_SQL.format(c="Start_Time")} AS ts FROM accident_rows)
 WHERE ts IS NOT NULL
 GROUP BY ALL
 """
@@ -220,7 +220,7 @@ LEFT JOIN (SELECT p.feed, count(*) AS distinct_ids, count(*) FILTER (WHERE n.fee
 NEGATIVE_DURATIONS_SQL = f"""
 SELECT feed, ID, s AS Start_Time, e AS End_Time,
        CAST(round((date_diff('second', date_trunc('second', s), date_trunc('second', e))) / 60.0) AS DOUBLE) AS minutes
-FROM (SELECT feed, ID, {_TS.format(c="Start_Time")} AS s, {_TS.format(c="End_Time")} AS e FROM accident_rows)
+FROM (SELECT feed, ID, {TIMESTAMP_SQL.format(c="Start_Time")} AS s, {TIMESTAMP_SQL.format(c="End_Time")} AS e FROM accident_rows)
 WHERE s IS NOT NULL AND e IS NOT NULL AND e < s
 """
 

@@ -7,40 +7,54 @@ so the surrogate keys a caller sees are the keys that were written.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.feeds import accident_features_sql
 from starloom.jobs.matching import WEATHER_MATCH_LATEST_SQL
 from starloom.jobs.weather import observations, observations_once
+from starloom.operators.keys import require_checkpoint_dir
 from starloom.operators.merge import replace_groups
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
+from starloom.plans.reports import DIMENSION_KEYS
+from starloom.plans.star import fact_in_words, star_reports, with_delivery, without_duplicates
+from starloom.plans.weather import parse_weather_log
+from starloom.sources.feeds import (
+    ACCIDENT_TYPES, REQUIRED_ACCIDENT_COLUMNS, read_feed_files, read_geo_feeds, read_weather_log,
+)
 from starloom.sources.tables import Tables
 from starloom.sources.warehouse import STAR_TABLES, Warehouse
 
+# Tables whose keys belong together share a database: dimensions numbered anew, or the keys of a stored star.
+NEW_KEYS, STORED_KEYS = "new_dimensions", "stored_star"
+
 
 def _store(spark: SparkSession, df: DataFrame, table: str, database: str) -> DataFrame:
     return Warehouse(spark, database).replace(df, table)
 
 
-def load_dim_day(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_dim_day(spark: SparkSession, root: str, database: str = NEW_KEYS) -> DataFrame:
     return _store(spark, dims.dim_day(Tables(spark, root).accident_rows), "Day", database)
 
 
-def load_dim_time(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_dim_time(spark: SparkSession, root: str, database: str = NEW_KEYS) -> DataFrame:
     return _store(spark, dims.dim_time(Tables(spark, root).accident_rows), "Time", database)
 
 
-def load_dim_poi(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_dim_poi(spark: SparkSession, root: str, database: str = NEW_KEYS) -> DataFrame:
     return _store(spark, dims.dim_poi(Tables(spark, root).accident_rows), "Poi", database)
 
 
-def load_dim_weather(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_dim_weather(spark: SparkSession, root: str, database: str = NEW_KEYS) -> DataFrame:
     return _store(spark, dims.dim_weather(observations(spark, root)), "Weather", database)
 
 
-def load_dim_localization(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_dim_localization(spark: SparkSession, root: str, database: str = NEW_KEYS) -> DataFrame:
     t = Tables(spark, root)
     return _store(spark, dims.dim_localization(t.accident_rows, t.geo_rows), "Localization", database)
 
@@ -58,7 +72,7 @@ def fact_batch(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_accidents(*_fact_inputs(spark, root))
 
 
-def load_fact_accidents(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def load_fact_accidents(spark: SparkSession, root: str, database: str = STORED_KEYS) -> DataFrame:
     """Write the fact rows built against the stored dimensions into ``Accidents``.
 
     The parsed weather log feeds two branches of the plan (the hourly
@@ -68,7 +82,7 @@ def load_fact_accidents(spark: SparkSession, root: str, database: str = "star")
     return _store(spark, fact_batch(spark, root), "Accidents", database)
 
 
-def resume_star_load_after_failure(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def resume_star_load_after_failure(spark: SparkSession, root: str, database: str = STORED_KEYS) -> DataFrame:
     """Rerun the fact load after an interrupted attempt.
 
     The load writes to a fresh folder and switches the table only after the
@@ -82,52 +96,72 @@ def fact_one_row_per_accident(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_one_row_per_accident(*_fact_inputs(spark, root))
 
 
-def upsert_dim_localization(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def upsert_dim_localization(
+    spark: SparkSession, root: str, database: str = STORED_KEYS, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add the delivery's locations to ``stored``, by default the folder's own dimension.
+
+    To add one delivery after another, pass what the last call returned.
+    """
     t = Tables(spark, root)
-    merged = dims.upsert_localization(t.location_dim, t.accident_rows, t.geo_rows)
+    merged = dims.upsert_localization(stored or t.location_dim, t.accident_rows, t.geo_rows)
     return _store(spark, merged, "Localization", database)
 
 
-def upsert_dim_weather(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def upsert_dim_weather(
+    spark: SparkSession, root: str, database: str = STORED_KEYS, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add the delivery's readings to ``stored``, by default the folder's own dimension."""
     t = Tables(spark, root)
-    merged = dims.upsert_weather(t.weather_dim, observations(spark, root))
+    merged = dims.upsert_weather(stored or t.weather_dim, observations(spark, root))
     return _store(spark, merged, "Weather", database)
 
 
-def upsert_fact_by_accident(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
+def upsert_fact_by_accident(spark: SparkSession, root: str, database: str = STORED_KEYS) -> DataFrame:
     """Stored fact rows of accidents absent from the new batch, plus the whole batch, in one atomic write."""
     merged = replace_groups(Tables(spark, root).accidents_fact, fact_batch(spark, root), "Accidents_id")
     return _store(spark, merged, "Accidents", database)
 
 
-def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[str, DataFrame]:
-    """Full refresh from the raw feeds: write all six tables anew, then switch to them.
+def _stored_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {
+        "Accidents": t.accidents_fact, "Day": t.day_dim, "Time": t.time_dim, "Poi": t.poi_dim, "Weather": t.weather_dim,
+        "Localization": t.location_dim,
+    }
+
+
+def load_star_tables(
+    wh: Warehouse, rows: DataFrame, geo: DataFrame, observations: DataFrame
+) -> dict[str, DataFrame]:
+    """Full refresh from raw rows: write all six tables anew, then switch to them together.
 
     Each dimension is written once and the fact is built from the written
-    dimensions, so its keys are exactly the keys in the tables.  The catalog
-    tables change only after everything is written; a failure before that
-    leaves the star as it was.
+    dimensions, so its keys are exactly the keys in the tables.
     """
-    wh = Warehouse(spark, database)
-    t = Tables(spark, root)
-    obs = observations_once(spark, root)
     built = {
-        "Day": dims.dim_day(t.accident_rows),
-        "Time": dims.dim_time(t.accident_rows),
-        "Poi": dims.dim_poi(t.accident_rows),
-        "Weather": dims.dim_weather(obs),
-        "Localization": dims.dim_localization(t.accident_rows, t.geo_rows),
+        "Day": dims.dim_day(rows),
+        "Time": dims.dim_time(rows),
+        "Poi": dims.dim_poi(rows),
+        "Weather": dims.dim_weather(observations),
+        "Localization": dims.dim_localization(rows, geo),
     }
-    paths: dict[str, str] = {}
+    versions = {}
 
     def write(table: str, df: DataFrame) -> DataFrame:
         typed = df.select(*[F.col(c).cast(kind).alias(c) for c, kind in STAR_TABLES[table].items()])
-        paths[table] = wh.write_version(typed, table)
-        return spark.read.schema(typed.schema).orc(paths[table])
+        versions[table] = (wh.write_version(typed, table), typed.schema)
+        return wh.spark.read.schema(typed.schema).orc(versions[table][0])
 
     new = {table: write(table, df) for table, df in built.items()}
-    new["Accidents"] = write("Accidents", facts.fact_accidents(t.accident_rows, obs, *(new[name] for name in built)))
-    return {table: wh.point(table, paths[table], new[table].schema) for table in STAR_TABLES}
+    write("Accidents", facts.fact_accidents(rows, observations, *new.values()))
+    return wh.switch(versions)
+
+
+def load_star(spark: SparkSession, root: str, database: str = "star") -> dict[str, DataFrame]:
+    """Full refresh from the raw tables of a folder; a failure leaves the star as it was."""
+    t = Tables(spark, root)
+    return load_star_tables(Warehouse(spark, database), t.accident_rows, t.geo_rows, observations_once(spark, root))
 
 
 def load_star_full_refresh(spark: SparkSession, root: str, database: str = "star") -> DataFrame:
@@ -135,6 +169,62 @@ def load_star_full_refresh(spark: SparkSession, root: str, database: str = "star
     return load_star(spark, root, database)["Accidents"]
 
 
+def reports_from_raw_files(
+    spark: SparkSession, accidents: Mapping[str, str], geography: Mapping[str, str], log: str, database: str = "star"
+) -> DataFrame:
+    """Load the star from CSV files (one path per feed) and the weather log, then report on the stored tables."""
+    require_checkpoint_dir(spark)
+    # Times stay text here: which of an accident's rows counts depends on their exact wording.
+    types = {c: kind.replace("timestamp_ntz", "string") for c, kind in ACCIDENT_TYPES.items()}
+    rows = read_feed_files(spark, accidents, types, REQUIRED_ACCIDENT_COLUMNS)
+    observations = parse_weather_log(read_weather_log(spark, log)).checkpoint()
+    return star_reports(load_star_tables(Warehouse(spark, database), rows, read_geo_feeds(spark, geography), observations))
+
+
+def add_delivery_to_star(
+    spark: SparkSession, root: str, database: str = STORED_KEYS, star: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Add the raw feeds of a folder to ``star`` and store all six tables as one update.
+
+    ``star`` is by default the folder's own; to add one delivery after another, pass the
+    stored tables.  Returns every fact row with its members' attributes.
+    """
+    wh, t, versions = Warehouse(spark, database), Tables(spark, root), {}
+
+    def store(table: str, df: DataFrame) -> DataFrame:
+        if table not in STAR_TABLES:
+            return df.checkpoint()
+        versions[table] = (wh.write_version(df, table), df.schema)
+        return spark.read.schema(df.schema).orc(versions[table][0])
+
+    with_delivery(star or _stored_star(spark, root), t.accident_rows, t.geo_rows, observations_once(spark, root), store)
+    return fact_in_words(wh.switch(versions))
+
+
+def repair_star_duplicates(spark: SparkSession, root: str, database: str = STORED_KEYS) -> DataFrame:
+    """Merge equal members of the folder's star and the fact rows they multiplied; store all six tables."""
+    return Warehouse(spark, database).replace_all(without_duplicates(_stored_star(spark, root)))["Accidents"]
+
+
+def remove_replaced_table_data(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Store the folder's star, replace each table by its distinct rows, and delete what was replaced.
+
+    Returns per table its rows, the bytes freed and how many replaced files are left.  By
+    default the tables go to a new database, since data of earlier sessions is never deleted.
+    """
+    wh = Warehouse(spark, database or f"star_{uuid.uuid4().hex[:12]}")
+    results = []
+    for name in ("accidents_fact", *DIMENSION_KEYS):
+        wh.replace(Tables(spark, root)[name], name)
+        stored = wh.replace(wh.read(name).distinct(), name)
+        freed = wh.remove_replaced(name)
+        results.append(stored.agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(freed).cast("long").alias("bytes_freed"),
+            F.lit(wh.replaced_files(name)).cast("long").alias("replaced_files_left"),
+        ))
+    return reduce(DataFrame.union, results)
+
+
 # Expected results stated in SQL (DuckDB) for the fact rows built against the stored dimensions.
 FACT_BATCH_SQL = f"""
 WITH f AS ({accident_features_sql(with_duration=True)}),

@@ -11,13 +11,13 @@ from starloom.operators.keys import dense_keys
 
 
 def add_new_members(
-    stored: DataFrame, candidates: DataFrame, key: str, attributes: Sequence[str]
+    stored: DataFrame, candidates: DataFrame, key: str, attributes: Sequence[str], above: int = 0
 ) -> DataFrame:
     """Stored members unchanged, plus candidates not yet stored, keyed after the largest key.
 
     A candidate equal to a stored member on every attribute (NULL equal to
     NULL) is skipped; the rest are added once per distinct tuple and numbered
-    from ``max(key) + 1`` without gaps.  Merging the same candidates again
+    without gaps from the first key over ``max(key)`` and ``above``.  Merging the same candidates again
     adds nothing.
     """
     attributes = list(attributes)
@@ -25,7 +25,7 @@ def add_new_members(
     known = stored.select(*[F.col(a).alias(f"_s_{a}") for a in attributes])
     cond = [F.col(a).eqNullSafe(F.col(f"_s_{a}")) for a in attributes]
     fresh = cand.join(known, cond, "left_anti")
-    next_key = F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0)) + 1
+    next_key = F.greatest(stored.agg(F.max(key)).scalar(), F.lit(above)) + 1
     numbered = dense_keys(fresh, key, start=next_key)
     key_type = dict(stored.dtypes)[key]
     return stored.select(key, *attributes).unionByName(

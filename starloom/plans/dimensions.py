@@ -77,8 +77,7 @@ def dim_weather(observations: DataFrame) -> DataFrame:
 def enrich_geography(rows: DataFrame, geo: DataFrame) -> DataFrame:
     """Each accident row with every geography row of its own feed and zip; unmatched kept once.
 
-    Zips compare as exact text.  The geography side is broadcast only when a
-    row count shows it is small.
+    Zips compare as exact text.
     """
     side = geo.select(
         F.col("feed").alias("_g_feed"), F.col("Zipcode").alias("_g_zip"), *GEO_ATTRIBUTES
@@ -87,22 +86,27 @@ def enrich_geography(rows: DataFrame, geo: DataFrame) -> DataFrame:
     return rows.join(side, cond, "left")
 
 
-def location_members(rows: DataFrame, geo: DataFrame) -> DataFrame:
-    """Accident zip and street with their feed's geography, distinct, then without the accident zip.
+def located_streets(rows: DataFrame, geo: DataFrame) -> DataFrame:
+    """Distinct accident zip (``Zipcode``) and street with their feed's geography.
 
-    ``Zip_code`` is the geography's zip, so members whose zip had no
-    geography are NULL apart from the street and may repeat.  Accident rows
+    ``Zip_code`` is the geography's zip, NULL without one.  Accident rows
     are reduced to distinct (feed, zip, street) before the join, so a busy
     street costs one row per task.
     """
     places = rows.select("feed", "Zipcode", "Street").distinct()
     enriched = enrich_geography(places, geo)
-    distinct = enriched.select("Zipcode", "Street", F.col("_g_zip").alias("Zip_code"), *GEO_ATTRIBUTES).distinct()
-    return distinct.select(*LOCATION_COLUMNS)
+    return enriched.select("Zipcode", "Street", F.col("_g_zip").alias("Zip_code"), *GEO_ATTRIBUTES).distinct()
+
+
+def location_members(rows: DataFrame, geo: DataFrame) -> DataFrame:
+    """Location members without their keys.  Those whose zip had no geography may repeat."""
+    return located_streets(rows, geo).select(*LOCATION_COLUMNS)
 
 
 def dim_localization(rows: DataFrame, geo: DataFrame) -> DataFrame:
-    return _keyed(location_members(rows, geo), "Localization_id")
+    # Numbered with the accident's zip, which tells members without geography apart and spreads them.
+    keyed = dense_keys(located_streets(rows, geo), "Localization_id")
+    return keyed.select(F.col("Localization_id").cast("int").alias("Localization_id"), *LOCATION_COLUMNS)
 
 
 def upsert_localization(stored: DataFrame, rows: DataFrame, geo: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import ordered_dense_keys
-from starloom.plans.dimensions import GEO_ATTRIBUTES, enrich_geography, location_members
+from starloom.plans.dimensions import GEO_ATTRIBUTES, enrich_geography, located_streets
 
 
 def left_enrich_geography(rows: DataFrame, geo: DataFrame) -> DataFrame:
@@ -61,13 +61,14 @@ def location_spelling_variants(rows: DataFrame, geo: DataFrame) -> DataFrame:
 
     Such members split one place over several keys, so its accidents are
     spread over them in every report.  One row per normalized place with
-    more than one spelling: ``members`` (distinct members) and ``spellings``
+    more than one spelling, told apart by the accidents' zip, which places without
+    geography have too: ``members`` (distinct members) and ``spellings``
     (distinct exact street and city pairs).
     """
-    members = location_members(rows, geo)
+    members = located_streets(rows, geo)
     return (
         members.groupBy(
-            "Zip_code", F.upper(F.trim(F.col("Street"))).alias("street_key"),
+            "Zipcode", F.upper(F.trim(F.col("Street"))).alias("street_key"),
             F.upper(F.trim(F.col("City"))).alias("city_key"), "County", "State", "Country", "Timezone",
         )
         .agg(
@@ -83,7 +84,7 @@ WITH m AS (
   SELECT DISTINCT a.Zipcode, a.Street, g.Zipcode AS Zip_code, g.City, g.County, g.State, g.Country, g.Timezone
   FROM accident_rows a LEFT JOIN geo_rows g ON a.feed = g.feed AND a.Zipcode = g.Zipcode
 )
-SELECT Zip_code, upper(trim(Street)) AS street_key, upper(trim(City)) AS city_key, County, State, Country, Timezone,
+SELECT Zipcode, upper(trim(Street)) AS street_key, upper(trim(City)) AS city_key, County, State, Country, Timezone,
        CAST(count(*) AS BIGINT) AS members, CAST(count(DISTINCT (Street, City)) AS BIGINT) AS spellings
 FROM m
 GROUP BY ALL

@@ -80,12 +80,26 @@ def conform(df: DataFrame, types: Mapping[str, str], required: Sequence[str] = (
 def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV with a header, every column kept as text under its header name.
 
-    Quoted values may hold commas, doubled quotes and line breaks.  Because of
+    Nothing between two commas is NULL and ``""`` is empty text.  Quoted values may
+    hold commas, doubled quotes and line breaks.  Because of
     the line breaks each file is read by one task.  Without ``line_breaks``, many
     tasks share a large file, but a value with a line break would tear its row.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
-    return reader.option("escape", '"').option("multiLine", line_breaks).csv(path)
+    # Spark reads every text equal to nullValue as NULL, so that must be one that no value has.
+    return reader.option("nullValue", "\ue000").option("escape", '"').option("multiLine", line_breaks).csv(path)
+
+
+def write_feed_files(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write rows as CSV, one folder per feed, so that ``read_feed_files`` gets the same values back.
+
+    Returns the folders by feed.  NULL is written as nothing and empty text as ``""``.
+    """
+    paths = {feed: f"{folder}/{feed}" for feed in FEEDS}
+    for feed, path in paths.items():
+        writer = rows.where(F.col("feed") == feed).drop("feed").write.option("header", True).option("escape", '"')
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return paths
 
 
 def read_feed_files(

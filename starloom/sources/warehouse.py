@@ -4,10 +4,13 @@ Works with Spark's own catalog, with or without Hive support.  ``replace``
 gives readers either the old or the new content, never a mix: rows go to a
 fresh folder first, and the table is pointed at that folder in one metadata
 step.  A write that dies halfway leaves only an unreferenced folder behind.
+``replace_all`` does the same for several tables that only make sense together.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
 from collections.abc import Mapping
@@ -41,6 +44,10 @@ STAR_TABLES: dict[str, dict[str, str]] = {
 }
 
 
+# Database property that names the old folders of tables while they are being switched together.
+_SWITCH = "starloom.switch"
+
+
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
@@ -58,6 +65,7 @@ class Warehouse:
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         self.location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self._written: dict[str, set[str]] = {}  # table -> version folders written by this object
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -66,7 +74,9 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The table's rows; while tables are being switched together, those before the switch."""
+        before = self._unfinished_switch().get(table)
+        return self.spark.read.orc(before) if before else self.spark.table(self.name(table))
 
     def drop(self, table: str) -> None:
         """Remove a table from the catalog; no error when it is missing.
@@ -124,4 +134,87 @@ class Warehouse:
         """Write rows for ``table`` to a new folder and return it; the table stays as it is."""
         path = self._version_path(table)
         df.write.mode("errorifexists").orc(path)
+        self._written.setdefault(table, set()).add(path)
         return path
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables as one update: all of them change, or none does."""
+        return self.switch({t: (self.write_version(df, t), df.schema) for t, df in tables.items()})
+
+    def switch(self, versions: Mapping[str, tuple[str, StructType]]) -> dict[str, DataFrame]:
+        """Make several tables read the version folders already written for them, all or none.
+
+        The folders in use are noted in the database first and the note is cleared
+        last, which completes the update.  Until then ``read`` gives the old
+        rows.  An error puts the old folders back at once; after a lost session the next
+        ``switch`` or ``undo_unfinished_switch`` does.  One writer at a time may switch tables.
+        """
+        self.undo_unfinished_switch()
+        self._note_switch({table: self._folder(table) if self.exists(table) else None for table in versions})
+        try:
+            for table, (path, schema) in versions.items():
+                self.point(table, path, schema)
+        except BaseException:
+            self.undo_unfinished_switch()
+            raise
+        self._note_switch({})
+        return {table: self.read(table) for table in versions}
+
+    def undo_unfinished_switch(self) -> None:
+        """Put back the folders that tables had before a switch that did not finish."""
+        before = self._unfinished_switch()
+        for table, path in before.items():
+            if path is None:
+                self.drop(table)
+            elif not self.exists(table) or self._folder(table) != path:
+                self.point(table, path, self.spark.read.orc(path).schema)
+        if before:
+            self._note_switch({})
+
+    def _note_switch(self, folders: dict[str, str | None]) -> None:
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{_SWITCH}' = '{json.dumps(folders)}')")
+
+    def _unfinished_switch(self) -> dict[str, str | None]:
+        described = dict(self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").collect())
+        noted = re.search(re.escape(_SWITCH) + r",(\{.*?\})\)", described.get("Properties") or "")
+        return json.loads(noted[1]) if noted else {}
+
+    def _folder(self, table: str) -> str:
+        """The folder that the catalog table reads."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return [r.data_type for r in rows if r.col_name == "Location"][-1]
+
+    def remove_replaced(self, table: str) -> int:
+        """Delete the versions of ``table`` that this object wrote and the table no longer reads.
+
+        Returns the bytes freed.  Folders written by other sessions are never touched,
+        since those may still be filling or reading them; a load that cleans up after itself
+        leaves none.  Call it once no query reads the old rows any more.
+        """
+        current, freed = self._path(self._folder(table)), 0
+        for path in sorted(self._written.get(table, ())):
+            folder = self._path(path)
+            if folder.toUri().getPath() != current.toUri().getPath():
+                files = folder.getFileSystem(self._hadoop())
+                freed += files.getContentSummary(folder).getLength()
+                if not files.delete(folder, True):
+                    raise OSError(f"could not delete {path}")
+                self._written[table].discard(path)
+        return freed
+
+    def replaced_files(self, table: str) -> int:
+        """Number of files in storage that belong to replaced versions of ``table``, whoever wrote them."""
+        current = self._path(self._folder(table))
+        versions = self._path(f"{self.location}/{table.lower()}_versions")
+        files = versions.getFileSystem(self._hadoop())
+        if not files.exists(versions):
+            return 0
+        count = files.getContentSummary(versions).getFileCount()
+        inside = current.getParent().toUri().getPath() == versions.toUri().getPath()
+        return count - (files.getContentSummary(current).getFileCount() if inside else 0)
+
+    def _hadoop(self):
+        return self.spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,8 +10,10 @@ import os
 
 import pytest
 
-from starloom.jobs import feeds, loads, matching, reports, weather
+from starloom.jobs import analysis, feeds, loads, matching, reports, weather
+from starloom.plans import analysis as analysis_plans
 from starloom.plans import reports as report_sql
+from starloom.plans import star
 
 from helpers import data_dir
 from helpers import assert_same
@@ -69,6 +71,10 @@ CASES = [
     (loads.upsert_fact_by_accident, loads.UPSERT_FACT_BY_ACCIDENT_SQL),
     (loads.fact_one_row_per_accident, loads.FACT_ONE_ROW_PER_ACCIDENT_SQL),
     (loads.fact_rows_per_accident_by_cause, loads.FACT_ROWS_PER_ACCIDENT_BY_CAUSE_SQL),
+    (loads.repair_star_duplicates, star.REPAIR_STAR_DUPLICATES_SQL),
+    (analysis.peak_open_accidents, analysis.PEAK_OPEN_ACCIDENTS_SQL),
+    (analysis.accident_drilldown, analysis_plans.ACCIDENT_DRILLDOWN_SQL),
+    (analysis.accident_risk_by_weather, analysis.ACCIDENT_RISK_BY_WEATHER_SQL),
 ]
 
 
