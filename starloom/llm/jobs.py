@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.edits import fingerprint_edits
 from starloom.llm.lexical_search import rank_documents
-from starloom.llm.mixture import drawn_pieces, mix_sources
+from starloom.llm.mixture import mix_sources, words_taken
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data
@@ -54,14 +54,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a 5 : 2 : 1 mixture of the sources takes, repeats counted."""
-    placed, draws = mix_sources(_documents(spark, folder).select("doc_id", "text", "source"))
-    placed = placed.drop("text")
-    taken = drawn_pieces(placed, draws).groupBy("source_number", "first_word").agg(F.sum("words").alias("taken"))
-    taken = taken.withColumn("size_known", F.lit(True))
-    known = placed.withColumn("size_known", F.col("size") > 0)
-    return known.join(taken, ["source_number", "first_word", "size_known"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_word"
-    )
+    taken = words_taken(*mix_sources(_documents(spark, folder).select("doc_id", "text", "source")))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "first_word")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,13 +150,24 @@ def drawn_pieces(placed: DataFrame, draws: DataFrame, block_words: int = 128) ->
     """
     last = F.col("first_word") + F.col("size") - 1
     spans = placed.where("size > 0").withColumn("block", F.explode(F.sequence(_block(F.col("first_word"), block_words), _block(last, block_words))))
-    taken = draws.withColumnRenamed("words", "block_taken")
+    # Spark takes the draws for small, since the ranges that they are drawn from are.
+    taken = draws.withColumnRenamed("words", "block_taken").hint("merge")
     begin = F.greatest("first_word", F.col("block") * block_words)
     end = F.least(F.col("first_word") + F.col("size"), F.col("block") * block_words + F.col("block_taken"))
     pieces = spans.join(taken, ["source_number", "block"]).withColumn("start", begin - F.col("first_word")).withColumn("words", end - begin)
     return pieces.where("words > 0").drop("block", "block_taken")
 
 
+def words_taken(placed: DataFrame, draws: DataFrame, block_words: int = 128) -> DataFrame:
+    """The placed documents without their texts, and how many words the draws take of each (``taken``), repeats counted."""
+    placed = placed.drop("text").withColumn("size_known", F.col("size") > 0)
+    taken = drawn_pieces(placed, draws, block_words).groupBy("source_number", "first_word").agg(F.sum("words").alias("taken"))
+    # A document without words begins where the next one does.
+    taken = taken.withColumn("size_known", F.lit(True)).hint("merge")
+    found = placed.join(taken, ["source_number", "first_word", "size_known"], "left").drop("size_known")
+    return found.withColumn("taken", F.coalesce("taken", F.lit(0)))
+
+
 def _block(word: Column, block_words: int) -> Column:
     return ((word - word % block_words) / block_words).cast("long")
 
@@ -203,7 +214,7 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
     texts = texts.withColumn("_mix_copy", F.row_number().over(alike)).where("_mix_copy = 1")
     uses = uses.toDF(*(f"_mix_{c}" for c in ("doc_id", "source", "text_hash", "parts")))
     same = [F.col(a).eqNullSafe(F.col(b)) for a, b in (("doc_id", "_mix_doc_id"), ("source", "_mix_source"), ("_mix_hash", "_mix_text_hash"))]
-    taken = texts.join(uses, same).select(*names, "_mix_parts")
+    taken = texts.join(uses.hint("merge"), same).select(*names, "_mix_parts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,9 +34,12 @@ _NUMBER = "|".join(_DIGITS)
 _SPELLED = rf"\b(?:{_NUMBER})(?:[\s-]+(?:{_NUMBER}))+\b"
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+"
 # A bare "at" counts only before a name that a "dot" follows.
-_AT = rf"\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:{_DOT})[a-z0-9])"
+_AT = rf"\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=(?:[a-z0-9-]+\.)*[a-z0-9-]+(?:{_DOT})[a-z0-9])"
+# Before a name with real dots it counts if that ends like a site's and the word before may be a person's.
+_SITE = r"(?:[a-z0-9-]+\.)+(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b(?!\.?[a-z0-9-])"
+_NO_NAME = {"are", "available", "found", "is", "it", "live", "look", "me", "meet", "met", "more", "now", "online", "page", "see", "site", "them", "up", "us", "visit", "was", "were"}
 _PLUS = rf"\bplus\s+(?=[0-9]|(?:{_NUMBER})\b)"
-_DISGUISE = re.compile(f"(?P<digits>{_SPELLED})|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<plus>{_PLUS})", re.IGNORECASE | re.ASCII)
+_DISGUISE = re.compile(f"(?P<digits>{_SPELLED})|(?P<at>{_AT})|(?P<near>(?<=[a-z0-9])\\s+at\\s+(?={_SITE}))|(?P<dot>{_DOT})|(?P<plus>{_PLUS})", re.IGNORECASE | re.ASCII)
 _WORD = re.compile(r"[A-Za-z]+")
 
 
@@ -85,6 +88,8 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     if first is None and not changed:
         return []
     for m in _DISGUISE.finditer(seen):
+        if m["near"] and re.split(r"\s", seen[max(0, m.start() - 12) : m.start()])[-1].lower() in _NO_NAME:
+            continue
         rewritten.append(seen[at : m.start()])
         source += [(i, i + 1) for i in range(at, m.start())]
         if m["digits"]:
@@ -92,7 +97,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
             rewritten += [_DIGITS[w[0].lower()] for w in words]
             source += [(m.start() + w.start(), m.start() + w.end()) for w in words]
         else:
-            rewritten.append("@" if m["at"] else "." if m["dot"] else "+")
+            rewritten.append("@" if m["at"] or m["near"] else "." if m["dot"] else "+")
             source.append(m.span())
         changed.append(m.start())
         at = m.end()

@@ -11,14 +11,15 @@ from starloom.llm.words import span_hashes, text_buffer, word_bounds
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Hashed neighbouring words, and values of a word's shape, of the file's and of a word's place in quotes.
-WORDS, SHAPES, FILES, QUOTES = 1 << 12, 8 * 4 * 3 * 3, 8, 4
-_OFFSETS = np.cumsum([0, 32, 3, 3, SHAPES, SHAPES, WORDS, WORDS, FILES])
-_FEATURES = int(_OFFSETS[-1]) + QUOTES
+WORDS, SHAPES, FILES, QUOTES, MIXES = 1 << 12, 8 * 4 * 3 * 3, 8, 4, 8 * 8
+_OFFSETS = np.cumsum([0, 32, 3, 3, SHAPES, SHAPES, WORDS, WORDS, FILES, QUOTES])
+_FEATURES = int(_OFFSETS[-1]) + MIXES
 
 _CLASS = np.zeros((256, 3), dtype=np.int64)  # digit, capital, symbol
 _CLASS[48:58, 0] = 1
 _CLASS[65:91, 1] = 1
 _CLASS[[c for c in range(33, 127) if not chr(c).isalnum()], 2] = 1
+_GROUP = _CLASS @ [1, 2, 3]
 _VALUE = np.arange(1, 257, dtype=np.uint64)
 
 
@@ -26,7 +27,7 @@ def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and its features: one column per kind.
 
     The kinds are the word's length with its share of digits, whether it
-    has letters and capitals, its symbols, all of these together for both neighbours, the hashes
+    has letters and capitals, its symbols, how often it goes from one of these to another, all of these together for both neighbours, the hashes
     of the two words before it, the share of digits in the whole file, and whether
     the word opens, continues or closes a quotation of several words in its line.
     """
@@ -43,13 +44,17 @@ def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shape = (size * 3 + letters) * 3 + symbol
     words = (span_hashes(_VALUE[raw], starts, ends) % np.uint64(WORDS)).astype(np.int64)
     file = min(FILES - 1, int(50 * sums[-1, 0] / max(1, len(raw))))
+    group = _GROUP[raw]
+    turns = np.concatenate([[0, 0], np.cumsum(group[1:] != group[:-1])])[: len(raw) + 1]
+    turns = np.minimum(turns[np.maximum(ends, 1)] - turns[np.minimum(starts + 1, len(raw))], 14)
+    mix = length * 8 + (turns + 1) // 2
     quotes = np.concatenate([[0], np.cumsum(raw == ord('"'))])
     line = np.concatenate([[0], np.flatnonzero(raw == ord("\n")) + 1])
     line = quotes[line[np.searchsorted(line, starts, side="right") - 1]]
     quoted, still_quoted = (quotes[starts] - line) % 2, (quotes[ends] - line) % 2
     before = lambda x, k: np.concatenate([np.zeros(min(k, len(x)), dtype=np.int64), x[: max(0, len(x) - k)]])
     after = np.concatenate([shape[1:], np.zeros(min(1, len(shape)), dtype=np.int64)])
-    kinds = [size, letters, symbol, before(shape, 1), after, before(words, 1), before(words, 2), np.full(len(n), file), quoted * 2 + still_quoted]
+    kinds = [size, letters, symbol, before(shape, 1), after, before(words, 1), before(words, 2), np.full(len(n), file), quoted * 2 + still_quoted, mix]
     return starts, ends, np.stack(kinds, axis=1) + _OFFSETS
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.secret_samples import KINDS as KINDS_MADE_UP
+from starloom.llm.secret_samples import with_secrets
 from starloom.llm.secret_tagger import SecretTagger
 from starloom.llm.spans import Span, digest, joined, overlaps
 
@@ -33,19 +35,29 @@ def find_long(text: str) -> list[Span]:
     return [("phrase", *m.span(2)) for m in _PHRASE.finditer(text)] + [("block", *m.span()) for m in _KEY_BLOCK.finditer(text)]
 
 
-def fit_tagger(documents: DataFrame, sample: int = 4000, longest: int = 20_000) -> SecretTagger:
-    """Train the tagger on texts whose known secrets serve as labels.
+def fit_tagger(documents: DataFrame, sample: int = 4000, longest: int = 20_000, kinds: Iterable[str] = tuple(KINDS_MADE_UP)) -> SecretTagger:
+    """Train the tagger on texts with their known secrets, and with made-up ones of many ``kinds`` in between.
 
-    The sample has up to ``sample`` documents of up to ``longest`` characters,
+    The sample has up to ``sample`` different texts of up to ``longest`` characters,
     half of them with a telling word or a long number in them, and is the same
-    for the same documents.
+    for the same documents.  Every second one gets a made-up secret.
     """
     short = documents.where(F.length("text").between(1, longest)).select("text", F.xxhash64("text").alias("place"))
     telling = F.col("text").rlike(r"(?i)passw|passphrase|secret|token|api_?key|private key|AKIA|[0-9a-f]{16}")
-    parts = [short.where(c).orderBy("place", "text").limit(sample // 2) for c in (telling, ~telling)]
-    texts = [r["text"] for part in parts for r in part.collect()]
+    texts = []
+    for part in (short.where(telling), short.where(~telling)):
+        # The places come first, so that no task sends a text which the sample does not take.
+        places = [r["place"] for r in part.select("place").distinct().orderBy("place").limit(sample // 2).collect()]
+        if places:
+            chosen = part.where(F.col("place") <= places[-1]).groupBy("place").agg(F.min("text").alias("text"))
+            texts += [r["text"] for r in sorted(chosen.collect())]
+    made_up = with_secrets(texts[::2], kinds)
+    texts[::2] = [text for text, _ in made_up]
     # Long numbers match as hexadecimal, but most of them are no secrets.
     known = [[(k, a, b) for k, a, b in find_known(t) if not t[a:b].isdigit()] + find_long(t) for t in texts]
+    for i, (_, spans) in enumerate(made_up):
+        inside = [s for s in known[2 * i] if overlaps(*s[1:], spans)]
+        known[2 * i] = [s for s in known[2 * i] if s not in inside] + spans
     return SecretTagger.fit(texts, known)
 
 
@@ -63,8 +75,7 @@ def find_secrets(documents: DataFrame, tagger: SecretTagger | None = None) -> Da
     ``n_hex``, counting known forms; ``base_sha256``, the digest of their spans;
     and ``spans``, all spans with those that only the tagger finds or finds whole (``tagged``),
     as ``kind:start:end`` in code points.  NULL and empty texts have none.  Without a
-    ``tagger``, one is trained on the documents; if they hold no known secret, it
-    tags nothing.
+    ``tagger``, one is trained on a sample of the documents.
     """
     model = tagger or fit_tagger(documents)
     names = ["doc_id", *(f"n_{k}" for k in KINDS[:3]), "base_sha256", "spans"]

@@ -39,7 +39,8 @@ def write_training_shards(
     that slot ``i`` starts at a known byte and a reader can resume anywhere.
 
     The result has a row per sequence: ``slot``, ``shard``, ``byte`` (in its file),
-    ``ids_crc32``, ``tokens`` (without filling) and ``path``.  A shard is written under
+    ``ids_crc32``, ``tokens`` (without filling) and ``path``.  All shards are written
+    before it is returned.  An id above 65,535 is an error.  A shard is written under
     a name of its own and then renamed, so a repeated task replaces it by the same bytes.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -53,7 +54,10 @@ def write_training_shards(
 
         def sequences(last: bool) -> pa.RecordBatch:
             nonlocal held, size, number
-            ids = np.frombuffer(b"".join(held), dtype="<u4").astype("<u2")
+            ids = np.frombuffer(b"".join(held), dtype="<u4")
+            if len(ids) and ids.max() > 0xFFFF:
+                raise ValueError(f"token id {ids.max()} does not fit into the shards' 16 bits")
+            ids = ids.astype("<u2")
             n = -(-len(ids) // length) if last else len(ids) // length
             tokens = [min(length, len(ids) - i * length) for i in range(n)]
             full = np.full(n * length, end_id, dtype="<u2")
@@ -93,7 +97,7 @@ def write_training_shards(
     shards = max(1, -(-total // shard_sequences))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(target)
+        files, folder = _storage(target)
         files.create_dir(folder, recursive=True)
         shard, out, name = None, None, ""
 
@@ -119,12 +123,18 @@ def write_training_shards(
 
     names = ["slot", "shard", "byte", "ids_crc32", "tokens", "path"]
     ordered = placed.repartitionByRange(min(shards, 10_000), "shard").sortWithinPartitions("slot")
-    return ordered.mapInArrow(write, "slot long, shard long, byte long, ids_crc32 long, tokens long, path string")
+    written = ordered.mapInArrow(write, "slot long, shard long, byte long, ids_crc32 long, tokens long, path string")
+    return saved(written, "shard-index")
+
+
+def _storage(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's access to a folder that Spark names; Hadoop's name for S3 differs from Arrow's."""
+    return fs.FileSystem.from_uri("s3://" + path.removeprefix("s3a://") if path.startswith("s3a://") else path)
 
 
 def read_sequences(path: str, slot: int, n: int, length: int = 2048, shard_sequences: int = 4096) -> np.ndarray:
     """Up to ``n`` sequences from ``slot`` on, within its shard: one row of ids each."""
-    files, folder = fs.FileSystem.from_uri(path)
+    files, folder = _storage(path)
     with files.open_input_file(posixpath.join(folder, f"{slot // shard_sequences}.bin")) as f:
         first = slot % shard_sequences * 2 * length
         n = min(n, (f.size() - first) // (2 * length))

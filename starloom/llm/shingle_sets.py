@@ -18,7 +18,7 @@ import numpy as np
 from starloom.llm.words import mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Sizes from one class to the next; sets of one class use the same ranges.
+#: Least growth of sizes from one class to the next; sets of one class use the same ranges.
 CLASS_RATIO = 1.25
 #: One prefix may be left out for so many differing shingles.
 SPARE_SHARE = 5
@@ -64,11 +64,14 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 @lru_cache(maxsize=None)
-def size_classes(limit: int) -> tuple[int, ...]:
-    """Largest set size of each class, up to one that holds ``limit``."""
-    out = [8]
+def size_classes(limit: int, percent: int) -> tuple[int, ...]:
+    """Largest set size of each class, up to one that holds ``limit``.
+
+    The largest set that may be linked to a set is in the same class or the next one.
+    """
+    out, ratio = [8], max(CLASS_RATIO, 100 / percent)
     while out[-1] < limit:
-        out.append(int(out[-1] * CLASS_RATIO) + 1)
+        out.append(int(out[-1] * ratio) + 1)
     return tuple(out)
 
 
@@ -96,7 +99,7 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     n = len(shingles)
     if n == 0:
         return np.zeros(0, dtype=np.uint64)
-    classes = size_classes(max(1024, 1 << (2 * n).bit_length()))
+    classes = size_classes(max(1024, 1 << (2 * n).bit_length()), percent)
     own = int(np.searchsorted(classes, n))
     levels = [own, own + 1] if 100 * n >= percent * (classes[own] + 1) else [own]
     sums = np.zeros(n + 1, dtype=np.uint64)
@@ -114,7 +117,7 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def spare_prefixes(percent: int) -> list[int]:
     """For each size class, how many prefixes each of two linked sets may leave out."""
-    return [ranges_of_class(largest, percent)[1] for largest in size_classes(1 << 36)]
+    return [ranges_of_class(largest, percent)[1] for largest in size_classes(1 << 36, percent)]
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

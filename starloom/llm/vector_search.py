@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +28,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller ``vec_id``.  Rows are dealt to trees of about ``TREE_ROWS`` by
-    hash, blocks of queries search every tree, and each tree returns ``k``
-    rows for a query.
+    hash, each tree is built once and blocks of queries pass it, and each tree
+    returns ``k`` rows for a query.
     """
     x = F.col("embedding")
     sound = F.coalesce(F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
@@ -53,17 +55,21 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
         ids = np.column_stack([table.column(c).to_numpy() for c in ("vec_id", "copy")])
         return pa.table({"part": table.column("part")[:1], "ids": [to_bytes(ids)], "vectors": [to_bytes(matrix(table.column("vector")))]})
 
-    def search(_: tuple, table: pa.Table) -> pa.Table:
-        row = table.to_pylist()[0]
-        ids, vectors = from_bytes(row["ids"]), from_bytes(row["vectors"])
-        order = np.lexsort((ids[:, 1], ids[:, 0]))
-        ids = ids[order]
-        place = {(i, c): n for n, (i, c) in enumerate(ids.tolist())}
-        tree = MetricTree(vectors[order], reach)
-        found = []
-        for (query_id, copy), query in zip(from_bytes(row["query_ids"]).tolist(), from_bytes(row["queries"]), strict=True):
-            found += [(query_id, copy, int(ids[n, 0]), score) for score, n in tree.search(query, place.get((query_id, copy), -1), k)]
-        return pa.table({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("query_id", "copy", "vec_id", "score"))})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, vectors = from_bytes(row["ids"]), from_bytes(row["vectors"])
+                if row["block"] < 0:  # the part's own rows come first, then all blocks of queries
+                    order = np.lexsort((ids[:, 1], ids[:, 0]))
+                    members = ids[order]
+                    place = {(i, c): n for n, (i, c) in enumerate(members.tolist())}
+                    tree = MetricTree(vectors[order], reach)
+                    continue
+                found = []
+                for (query_id, copy), query in zip(ids.tolist(), vectors, strict=True):
+                    best = tree.search(query, place.get((query_id, copy), -1), k)
+                    found += [(query_id, copy, int(members[n, 0]), score) for score, n in best]
+                yield pa.record_batch({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("query_id", "copy", "vec_id", "score"))})
 
     spread = F.xxhash64("vec_id", "copy")
     schema = "part int, ids binary, vectors binary"
@@ -71,11 +77,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     indexed = rows.withColumn("part", F.pmod(spread, F.lit(trees)).cast("int")).groupBy("part").applyInArrow(pack, schema)
     queries = asked.withColumn("part", F.pmod(spread, F.lit(blocks)).cast("int")).groupBy("part").applyInArrow(pack, schema)
-    queries = queries.select(
-        F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("part"),
-        F.col("part").alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+    queries = queries.withColumnRenamed("part", "block").select(
+        F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("part"), "ids", "vectors", "block"
     )
-    pairs = indexed.join(queries, "part").groupBy("part", "block")
-    found = pairs.applyInArrow(search, "query_id long, copy long, vec_id long, score long")
+    passing = indexed.withColumn("block", F.lit(-1)).unionByName(queries).repartition("part").sortWithinPartitions("part", "block")
+    found = passing.mapInArrow(search, "query_id long, copy long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
