@@ -24,7 +24,9 @@ from starloom.llm.tables import saved
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_quality(docs, labels).where("predicted = 1").select(*docs.columns)
+    # The documents' own columns may have the names of the classifier's.
+    plain = docs.toDF(*(c if c in ("doc_id", "text") else f"own_{c}" for c in docs.columns))
+    return score_quality(plain, labels).where("predicted = 1").select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
