@@ -21,8 +21,8 @@ from starloom.llm.shingle_sets import CLASS_BITS, linked_sets, prefix_keys, set_
 from starloom.llm.tables import saved
 from starloom.llm.words import word_hashes
 
-#: Shingles that one task compares at a time; larger clusters are split into blocks.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles that are compared at a time; larger clusters are split into blocks.
+BLOCK_SHINGLES = 100_000
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, set_id long"
 _PREFIXES = "set_id long, prefix long"
@@ -152,7 +152,7 @@ def _verified(documents: DataFrame, signed: DataFrame, clusters: DataFrame, word
     )
     sets = sets.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     texts = documents.withColumnRenamed("doc_id", "id")
-    members = saved(sets.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id", "doc_id", "n"), "members")
+    members = saved(sets.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id", "doc_id"), "members")
 
     def compare(_: tuple, table: pa.Table) -> pa.Table:
         found: dict[bytes, object] = {}
@@ -175,11 +175,26 @@ def _verified(documents: DataFrame, signed: DataFrame, clusters: DataFrame, word
     split = members.where("blocks > 1")
     if split.isEmpty():
         return links
-    roots = connected_components(links, "set_key", "root").toDF("set_key", "root")
-    labels = split.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    parted = labels.groupBy("cluster").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one < other")
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    across = split.join(parted.select("cluster"), "cluster", "left_semi").withColumn("partner", partner).where("partner <> block")
-    across = across.select("cluster", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"), "set_key", "text")
-    more = across.groupBy("cluster", "a", "b").applyInArrow(compare, _LINKS)
+    apart = saved(_outside_largest_group(split.select("cluster", "set_key", "n"), links), "apart")
+    if apart.isEmpty():
+        return connected_components(links, "set_key", "root").toDF("set_key", "root")
+    # Of two sets in different groups, one is outside the largest group, so only these meet all blocks.
+    shares = apart.groupBy("cluster").agg(F.max("shares").alias("shares"))
+    met = split.join(shares, "cluster").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    asking = split.join(apart.select("set_key", "share"), "set_key").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = ["cluster", "share", "block"]
+    across = met.select(*task, "set_key", "text").unionByName(asking.select(*task, "set_key", "text"))
+    more = across.groupBy(*task).applyInArrow(compare, _LINKS)
     return connected_components(links.unionByName(more), "set_key", "root").toDF("set_key", "root")
+
+
+def _outside_largest_group(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``(cluster, set_key, share, shares)``: sets not yet linked to their cluster's largest group, dealt into shares of a block's size."""
+    roots = connected_components(links, "set_key", "root").toDF("set_key", "root")
+    sets = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    groups = sets.groupBy("cluster", "root").agg(F.count("*").alias("members"), F.sum("n").alias("n"))
+    largest = groups.groupBy("cluster").agg(F.max(F.struct("members", "root", "n")).alias("largest"), F.sum("n").alias("n"))
+    shares = F.ceil((F.col("n") - F.col("largest.n")) / F.lit(BLOCK_SHINGLES)).cast("int")
+    largest = largest.select("cluster", F.col("largest.root").alias("main"), shares.alias("shares")).where("shares > 0")
+    apart = sets.drop("n").join(largest, "cluster").where("root <> main")
+    return apart.select("cluster", "set_key", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("shares")).cast("int").alias("share"), "shares")

@@ -8,7 +8,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from starloom.llm import near_duplicates
 from starloom.llm.edits import fingerprint_edits
 from starloom.llm.licences import find_licences, full_texts
 from starloom.llm.near_duplicates import _shared_prefixes, near_duplicate_groups
@@ -55,7 +57,9 @@ def test_fingerprints_respond_to_edits(documents, texts, no_documents):
     assert fingerprint_edits(no_documents).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, documents, texts, no_documents):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 1_000])
+def test_near_duplicates_equal_brute_force(spark, documents, texts, no_documents, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     draw = random.Random(5)
     base = [f"w{i}" for i in range(120)]
     more = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +64,22 @@ def test_quality_stage_keeps_columns_named_like_its_own(spark):
     assert kept.where("score <> 'mine' OR predicted <> doc_id OR held_out <> lang").isEmpty()
 
 
+def test_first_stages_handle_odd_and_no_rows(spark):
+    """NULL ids and texts, repeated rows: near duplicates leave one of each group, and all without words or an id."""
+    folder = data_dir("odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = corpus_pipeline.keep_good_texts(spark, docs, folder)
+    assert good.exceptAll(docs).isEmpty() and good.count() > 0
+    one = "the same few words in both of these rows"
+    rows = [(None, one), (7, one), (7, one), (9, one + " "), (3, None), (3, None), (4, ""), (None, None)]
+    odd = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, component_id string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, odd, folder)
+    assert kept.columns == odd.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(7, one), (None, one), (3, None), (4, ""), (None, None)])
+    for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.keep_one_of_near_duplicates):
+        assert stage(spark, docs.limit(0), folder).count() == 0
+
+
 def test_source_mixture_counts(spark):
     """Sizes by the word pattern, and each source's words taken up to its target."""
     folder = data_dir("sf0.01")
