@@ -15,4 +15,4 @@ Subpackages:
 - ``jobs``: entry points taking a session and a folder of tables.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"
