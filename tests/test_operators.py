@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import Row
@@ -183,3 +184,14 @@ def test_replace_is_atomic_and_repeatable(spark, tmp_path):
                                     "Nautical_Twilight string, Astronomical_Twilight string"), "Day")
     assert wh.read("Day").count() == 1
     assert wh.read("t").where(F.col("a") == 3).count() == 1
+
+
+def test_repeated_separators_take_no_backtracking(spark):
+    # Made up for the test: every "c" comes before the first "b", so a regular expression would try all pairs of "a" and "b".
+    repeats = 4000
+    hopeless = "P" + "xc" * repeats + "xa" * repeats + "xb" * repeats + "x"
+    df = spark.createDataFrame([(hopeless,), ("P1a2b3a4b5c6c",)], "line string")
+    began = time.monotonic()
+    got = extract_template(df, "P", ["a", "b", "c"], ["w", "x", "y", "z"]).collect()
+    assert [tuple(r) for r in got] == [("1a2b3", "4", "5", "6c")]
+    assert time.monotonic() - began < 20
