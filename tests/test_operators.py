@@ -100,6 +100,16 @@ def test_latest_and_nearest_equal_brute_force(spark):
         assert got == _brute_matches(events, obs, nearest=nearest)
 
 
+def test_latest_in_band_keeps_one_summary_row_per_place_and_day(spark):
+    rows = [("A", datetime(2020, 1, 1, hour, 30)) for hour in range(24)]
+    ob = spark.createDataFrame(rows, "place string, observed timestamp_ntz")
+    ev = spark.createDataFrame([("e", "A", datetime(2020, 1, 1, 9, 0))], "id string, place string, ts timestamp_ntz")
+    matched = latest_in_band(ev, ob, ["place"], "ts", "observed")
+    assert [r.match_sec for r in matched.collect()] == [14 * 3600 + 1800]
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # no hour of observations is copied to other hours
+
+
 def test_band_pairs_equal_brute_force(spark):
     rng = random.Random(3)
     events, obs = _random_events(rng)
