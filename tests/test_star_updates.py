@@ -105,3 +105,13 @@ def test_reports_from_raw_files_equal_those_from_tables(spark, tmp_path):
         as_multiset(loads.reports_from_raw_files(spark, accidents, geography, f"{tmp_path}/log", "t_raw").collect()) for _ in range(2)
     )
     assert first == second == as_multiset(star_reports(loads.load_star(spark, t.root, "t_tables")).collect())
+
+
+def test_tables_are_built_from_rows_parsed_once(spark, tmp_path, monkeypatch):
+    t, read = Tables(spark, data_dir("sf0.001")), []
+    accidents, geography = write_feed_files(t.accident_rows, f"{tmp_path}/a"), write_feed_files(t.geo_rows, f"{tmp_path}/g")
+    t.weather_lines.write.text(f"{tmp_path}/log")
+    monkeypatch.setattr(loads, "load_star_tables", lambda wh, rows, *rest: read.extend(rows.inputFiles()))
+    monkeypatch.setattr(loads, "star_reports", lambda star: star)
+    loads.reports_from_raw_files(spark, accidents, geography, f"{tmp_path}/log", "t_once")
+    assert read and not [path for path in read if path.endswith(".csv")]
